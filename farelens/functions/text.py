@@ -60,10 +60,34 @@ def upto_first(text: Column, marker: str) -> Column:
     return F.regexp_replace(text, "(?isUd)" + literal(marker) + ".*$", "")
 
 
+def _escape(ch: str) -> str:
+    return "\\" + ch if not ch.isalnum() else ch
+
+
+def _trie_regex(words: list[str]) -> str:
+    """A regex matching any of ``words``, shaped as a prefix tree.
+
+    At each text position only the branch of the next character is tried,
+    instead of every word in turn; a word that ends where a longer one
+    continues is the greedy optional tail, so the longest word wins.
+    """
+    ends = "" in words
+    heads: dict[str, list[str]] = {}
+    for w in words:
+        if w:
+            heads.setdefault(w[0], []).append(w[1:])
+    if not heads:
+        return ""
+    branches = [_escape(ch) + _trie_regex(rest) for ch, rest in sorted(heads.items())]
+    body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+    if ends:
+        return "(?:" + body + ")?"
+    return body
+
+
 def vendor_alternation(vendors: tuple[str, ...]) -> str:
-    """A regex alternation that picks the leftmost vendor, then the longest."""
-    ordered = sorted(set(vendors), key=lambda v: (-len(v), v))
-    return "(" + "|".join(literal(v) for v in ordered) + ")"
+    """A regex capturing the leftmost vendor named in a text, then the longest."""
+    return "(" + _trie_regex(sorted(set(vendors))) + ")"
 
 
 def normalise_for_vendor(line: Column) -> Column:

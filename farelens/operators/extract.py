@@ -27,8 +27,9 @@ def classify_first_page(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     Rules are tried in priority order, case-insensitively; where the match
     lies does not matter.  A match does not stop offer extraction.
     """
+    codes = F.array(*[F.lit(code) for _, code in rules.first_page_rules])
     return (df.withColumn("error_rule", tx.first_rule_index(_page1(), rules.first_page_rules))
-            .withColumn("error_code", tx.first_rule(_page1(), rules.first_page_rules)))
+            .withColumn("error_code", F.get(codes, F.col("error_rule"))))
 
 
 def error_context(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -87,13 +88,15 @@ def extract_flight_date(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     The month is looked up by its first three letters; an unknown month gives
     '00'.  No match gives ''.
     """
-    low = F.lower(_page1())
-    day = F.regexp_extract(low, rules.flight_date, 1)
-    word = F.regexp_extract(low, rules.flight_date, 2)
-    year = F.regexp_extract(low, rules.flight_date, 3)
+    found = F.col("_date_match")
+    day = F.regexp_extract(found, rules.flight_date, 1)
+    word = F.regexp_extract(found, rules.flight_date, 2)
+    year = F.regexp_extract(found, rules.flight_date, 3)
     month = F.array_position(F.array(*[F.lit(m) for m in rules.months]), F.substring(word, 1, 3))
     text = F.concat_ws("/", F.lpad(day, 2, "0"), F.lpad(month.cast("string"), 2, "0"), year)
-    return df.withColumn("flight_date_text", F.when(low.rlike(rules.flight_date), text).otherwise(F.lit("")))
+    return (df.withColumn("_date_match", F.regexp_extract(F.lower(_page1()), rules.flight_date, 0))
+            .withColumn("flight_date_text", F.when(found != "", text).otherwise(F.lit("")))
+            .drop("_date_match"))
 
 
 def assemble_text(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -74,33 +74,44 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def _header_ok(cap: dict[str, Column]) -> Column:
+    types = {f.name: f.dataType for f in OFFER_SCHEMA.fields}
+    return _all([is_filled(c, types[n]) for n, c in cap.items()])
+
+
+def _offer_ok(rules: Rules):
+    excluded = [v.lower() for v in rules.excluded_vendors]
+
+    def ok(o: Column) -> Column:
+        return (is_filled(o["vendor"], T.StringType()) & is_filled(o["price"], T.DoubleType())
+                & o["price_rank"].isNotNull() & ~F.lower(o["vendor"]).isin(excluded))
+    return ok
+
+
 def offer_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The publishable 13-column offer rows of parsed captures.
 
     Each ranked offer gets its capture's header, dates, route and advance
     days; rows with any empty column are dropped (a void header, an empty
     flight type or a missing third time drop them all), then the excluded
-    vendors, and every text value is upper-cased.  The capture columns are
-    computed once per capture, below the generator.
+    vendors, and every text value is upper-cased.
+
+    The checks run inside the array handed to the generator rather than as
+    a filter on capture columns: a filter there would be pushed below the
+    generator and re-evaluate the whole parse for every predicate.
     """
     cap = _capture_columns(df)
-    rows = (df.select(*[c.alias(n) for n, c in cap.items()], F.inline_outer("ranked"))
+    kept = F.when(_header_ok(cap), F.filter(F.col("ranked"), _offer_ok(rules)))
+    rows = (df.select(*[c.alias(n) for n, c in cap.items()], F.inline_outer(kept))
             .where(F.col("line_no").isNotNull())
             .select(*OFFER_COLUMNS))
-    rows = require_complete(rows, OFFER_COLUMNS)
-    return uppercase_strings(exclude_vendors(rows, rules.excluded_vendors))
+    return uppercase_strings(rows)
 
 
 def flag_publishable(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``has_offers``: whether :func:`offer_rows` keeps any row of the capture."""
     cap = _capture_columns(df)
-    types = {f.name: f.dataType for f in OFFER_SCHEMA.fields}
-    header_ok = _all([is_filled(c, types[n]) for n, c in cap.items()])
-    excluded = [v.lower() for v in rules.excluded_vendors]
-    offer_ok = F.exists(F.col("ranked"), lambda o: is_filled(o["vendor"], T.StringType())
-                        & is_filled(o["price"], T.DoubleType()) & o["price_rank"].isNotNull()
-                        & ~F.lower(o["vendor"]).isin(excluded))
-    return df.withColumn("has_offers", header_ok & offer_ok)
+    return df.withColumn("has_offers", _header_ok(cap) & F.exists(F.col("ranked"), _offer_ok(rules)))
 
 
 def attach_header(df: DataFrame) -> DataFrame:

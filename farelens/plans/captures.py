@@ -27,10 +27,20 @@ from farelens.sources.tables import read_table
 INBOX = "file:/srv/fares/inbox/"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Hash-partition a capture scan by path when it has fewer partitions than
+    the cluster has cores (an unsplittable file or row group); a scan that is
+    already wide is left as it is, so large inputs are never reshuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "path")
+    return files
+
+
 def parse_inbox(files: DataFrame, rules: Rules = DEFAULT_RULES, decoder: Callable | None = None) -> DataFrame:
     """Decode and parse captures: one row per decoded capture with its header,
     lines, tagged lines, ranked offers, publishable offers and error rows."""
-    decoded = cs.extract_pages(files, decoder).where(F.col("decoded"))
+    decoded = cs.extract_pages(spread(files), decoder).where(F.col("decoded"))
     return (ex.parse_captures(decoded, rules)
             .transform(of.parse_dates)
             .transform(of.flag_publishable, rules)
