@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.text import route_from_name
 from farelens.schemas import OFFER_COLUMNS
+from farelens.session import checkpoint_root
 
 EXACT_SUM = "decimal(38,10)"
 
@@ -155,11 +156,15 @@ def find_duplicate_captures(files: DataFrame) -> DataFrame:
     path, and the group size.
 
     Content is reduced to a SHA-256 digest and its length inside the scan, so
-    the shuffle carries digests rather than file bytes.  A group holding a
-    large share of all files is split by adaptive skew-join handling.
+    the shuffle carries digests rather than file bytes; the digests are
+    checkpointed so the content is read and hashed once for both the group
+    counts and the join back to paths.  A group holding a large share of all
+    files is split by adaptive skew-join handling.
     """
+    checkpoint_root(files.sparkSession)
     keyed = (files.where(F.length("content") > 0)
-             .select("path", F.sha2(F.col("content"), 256).alias("digest"), F.col("length")))
+             .select("path", F.sha2(F.col("content"), 256).alias("digest"), F.length("content").alias("length"))
+             .checkpoint(eager=True))
     groups = (keyed.groupBy("digest", "length")
               .agg(F.min("path").alias("original_path"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") >= 2))
