@@ -113,9 +113,15 @@ def publish_current(store: HistoryStore, spark: SparkSession, rules: Rules = DEF
 
 
 def write_run_snapshot(store: HistoryStore, published: DataFrame, errors: DataFrame, run_id: str,
-                       snapshot: bool = True, report: bool = True) -> None:
+                       snapshot: bool = True, report: bool = True, delta: DataFrame | None = None) -> None:
     """The run's snapshot of published offers (its own ``run_id`` partition)
-    and a CSV report of offers and errors with dates as dd/MM/yyyy."""
+    and a CSV report of offers and errors with dates as dd/MM/yyyy.
+
+    The snapshot is cumulative (all published history) unless ``delta``, the
+    run's own published offers, is given.
+    """
+    if delta is not None:
+        published = delta
     if snapshot:
         write_partition(published.select(F.lit(run_id).alias("run_id"), *OFFER_COLUMNS), store.snapshots_path)
     if report:

@@ -235,3 +235,62 @@ def test_approx_bounds(spark, tables):
     counts = {r[0]: r[1] for r in df.groupBy(F.upper("vendor")).count().collect()}
     for r in an.approx_top_vendors(df).collect():
         assert abs(r.approx_count - counts[r.vendor]) <= 0.01 * counts[r.vendor]
+
+
+def test_inference_against_brute_force(spark, tables):
+    import re
+    from datetime import datetime
+
+    import pyarrow.parquet as pq
+
+    from farelens.plans import tabular as tp
+
+    data = pq.read_table(f"{tables}/offer_export_text.parquet").to_pydict()
+    number = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)")
+    want_kind = {}
+    for col, values in data.items():
+        vals = [v.replace(",", ".") for v in values if v is not None]
+        if vals and all(number.fullmatch(v) for v in vals):
+            want_kind[col] = "double" if any("." in v for v in vals) else "bigint"
+        else:
+            want_kind[col] = "string"
+    got_kind = dict(tp.infer_numeric(spark, tables).collect())
+    assert got_kind == want_kind
+
+    def parses(v):
+        for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d/%m/%Y %H:%M", "%d/%m/%Y"):
+            shape = {"%Y-%m-%d %H:%M:%S": r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d": r"\d{4}-\d{2}-\d{2}",
+                     "%d/%m/%Y %H:%M": r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%d/%m/%Y": r"\d{2}/\d{2}/\d{4}"}[fmt]
+            if re.fullmatch(shape, v, re.ASCII):
+                try:
+                    datetime.strptime(v, fmt)
+                    return True
+                except ValueError:
+                    pass
+        return False
+
+    rows = len(next(iter(data.values())))
+    need = max(3, int(0.1 * rows))
+    want_ts = {}
+    for col, kind in want_kind.items():
+        if kind == "string":
+            n = sum(1 for v in data[col] if v is not None and parses(v))
+            want_ts[col] = (n, n >= need)
+    got_ts = {r.column_name: (r.parsed_values, r.converted) for r in tp.infer_timestamps(spark, tables).collect()}
+    assert got_ts == want_ts
+
+
+def test_quantile_rank_bound(spark, tables):
+    import math
+
+    df = spark.read.parquet(f"{tables}/offer_snapshots.parquet").where(F.col("route").isNotNull())
+    prices = {}
+    for r in df.select(F.upper("route").alias("route"), "price").collect():
+        prices.setdefault(r.route, []).append(r.price)
+    for r in an.approx_price_quantiles_by_route(df).collect():
+        ordered = sorted(prices[r.route])
+        n = len(ordered)
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            exact = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, p in enumerate(ordered) if p == got]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
