@@ -66,6 +66,18 @@ def capture_outputs(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Da
     return offers, errors
 
 
+def keep_rows(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """``df.where(condition).select(columns)`` for parsed captures.
+
+    A plain filter on a parsed column would be pushed below the parse and
+    re-expand every step it depends on; routing the rows through a generator
+    keeps the condition above the parse, evaluated on its result.
+    """
+    row = F.struct(F.lit(True).alias("_keep"), *[F.col(c).alias(c) for c in columns])
+    return (df.select(F.inline_outer(F.when(condition, F.array(row))))
+            .where(F.col("_keep").isNotNull()).select(*columns))
+
+
 def _captures(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "capture_files")
 
@@ -146,7 +158,7 @@ def classify_first_page(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def error_context(spark: SparkSession, tables: str) -> DataFrame:
-    return _parsed(spark, tables).where(F.col("error_code").isNotNull()).select("path", "error_code", "context")
+    return keep_rows(_parsed(spark, tables), F.col("error_code").isNotNull(), ["path", "error_code", "context"])
 
 
 def classify_landing_page(spark: SparkSession, tables: str) -> DataFrame:

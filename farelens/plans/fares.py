@@ -58,12 +58,14 @@ def capture_delays(parsed: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     it was last modified (arrived), as count, mean, maximum and late share
     (more than one day)."""
     arrival = F.to_date(F.from_utc_timestamp(F.col("modification_time"), tz))
-    delays = (parsed.where(F.col("search_date").isNotNull())
-              .select("route", F.datediff(arrival, F.col("search_date")).alias("delay_days")))
+    delays = parsed.select("route", F.datediff(arrival, F.col("search_date")).alias("delay_days"))
+    # Captures without a search date have a null delay, which every aggregate
+    # skips; filtering them first would re-run the parse inside the filter.
     return (delays.groupBy("route")
-            .agg(F.count(F.lit(1)).alias("captures"), exact_avg(F.col("delay_days")).alias("avg_delay_days"),
+            .agg(F.count("delay_days").alias("captures"), exact_avg(F.col("delay_days")).alias("avg_delay_days"),
                  F.max("delay_days").alias("max_delay_days"),
-                 (F.count_if(F.col("delay_days") > 1) / F.count(F.lit(1))).alias("late_share")))
+                 (F.count_if(F.col("delay_days") > 1) / F.count("delay_days")).alias("late_share"))
+            .where(F.col("captures") > 0))
 
 
 _KEYS = ("file_name, airline, time1, time2, time3, flight_type, flight_date, search_date, vendor, price, route, "

@@ -25,8 +25,14 @@ from farelens.sources.tables import read_or_empty
 
 def write_partition(df: DataFrame, path: str, column: str = "run_id") -> None:
     """Write ``df`` into ``path`` partitioned by ``column``, replacing only the
-    partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partitions it holds.
+
+    The rows are rebalanced by the partition column first: adaptive execution
+    coalesces small partition values into few files and splits a large one
+    over several tasks, so neither many runs nor one huge run produces a flood
+    of small files or a single straggling writer.
+    """
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
