@@ -162,6 +162,22 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by ``mapping`` (others unchanged), e.g. to the original
+    Portuguese export names (``schemas.OFFER_EXPORT_NAMES``) and back.
+
+    Names are matched exactly, so tables whose names differ only in case
+    (offers' 'TRECHO', errors' 'Trecho') are renamed separately, before any
+    union could confuse them.
+    """
+    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
+
+
+def to_internal_names(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Undo :func:`rename_columns` with the same mapping."""
+    return rename_columns(df, {v: k for k, v in mapping.items()})
+
+
 def filter_routes(df: DataFrame, routes: Iterable[str], column: str = "route") -> DataFrame:
     """Keep rows whose route, upper-cased, is published; a table without the
     column passes unchanged."""

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.operators.errors import flag_in_both
-from farelens.operators.offers import conform_schema, filter_routes
+from farelens.operators.offers import conform_schema, filter_routes, rename_columns
 from farelens.rules import DEFAULT_RULES, Rules
-from farelens.schemas import (ERROR_COLUMNS, ERROR_HISTORY_SCHEMA, OFFER_COLUMNS, OFFER_HISTORY_SCHEMA,
-                              SIGNATURE_SCHEMA)
+from farelens.schemas import (ERROR_COLUMNS, ERROR_EXPORT_NAMES, ERROR_HISTORY_SCHEMA, OFFER_COLUMNS,
+                              OFFER_EXPORT_NAMES, OFFER_HISTORY_SCHEMA, SIGNATURE_SCHEMA)
 from farelens.sources.tables import read_or_empty
 
 
@@ -119,12 +119,14 @@ def publish_current(store: HistoryStore, spark: SparkSession, rules: Rules = DEF
 
 
 def write_run_snapshot(store: HistoryStore, published: DataFrame, errors: DataFrame, run_id: str,
-                       snapshot: bool = True, report: bool = True, delta: DataFrame | None = None) -> None:
+                       snapshot: bool = True, report: bool = True, delta: DataFrame | None = None,
+                       original_names: bool = False) -> None:
     """The run's snapshot of published offers (its own ``run_id`` partition)
     and a CSV report of offers and errors with dates as dd/MM/yyyy.
 
     The snapshot is cumulative (all published history) unless ``delta``, the
-    run's own published offers, is given.
+    run's own published offers, is given.  With ``original_names`` the report
+    uses the original Portuguese column names.
     """
     if delta is not None:
         published = delta
@@ -133,8 +135,12 @@ def write_run_snapshot(store: HistoryStore, published: DataFrame, errors: DataFr
     if report:
         base = f"{store.reports_path}/run_id={run_id}"
         opts = {"header": "true", "dateFormat": "dd/MM/yyyy"}
-        published.select(*OFFER_COLUMNS).write.mode("overwrite").options(**opts).csv(f"{base}/offers")
-        errors.write.mode("overwrite").options(**opts).csv(f"{base}/errors")
+        offers_out, errors_out = published.select(*OFFER_COLUMNS), errors
+        if original_names:
+            offers_out = rename_columns(offers_out, OFFER_EXPORT_NAMES)
+            errors_out = rename_columns(errors_out, ERROR_EXPORT_NAMES)
+        offers_out.write.mode("overwrite").options(**opts).csv(f"{base}/offers")
+        errors_out.write.mode("overwrite").options(**opts).csv(f"{base}/errors")
 
 
 def write_combined(df: DataFrame, path: str, single_file: bool = False) -> None:

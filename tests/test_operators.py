@@ -11,6 +11,7 @@ from farelens.operators import analytics as an
 from farelens.operators import errors as er
 from farelens.operators import incremental as inc
 from farelens.operators import merge as mg
+from farelens.operators import offers as of
 from farelens.operators import profile as pr
 from farelens.plans.captures import capture_outputs, parse_inbox
 from farelens.sources.captures import CAPTURE_SCHEMA
@@ -294,3 +295,14 @@ def test_quantile_rank_bound(spark, tables):
             exact = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, p in enumerate(ordered) if p == got]
             assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_export_names_round_trip(spark, tables):
+    from farelens.schemas import ERROR_EXPORT_NAMES, OFFER_EXPORT_NAMES
+
+    offers = spark.read.parquet(f"{tables}/offer_snapshots.parquet")
+    errors = spark.read.parquet(f"{tables}/error_snapshots.parquet")
+    exported = of.rename_columns(offers, OFFER_EXPORT_NAMES)
+    assert "TRECHO" in exported.columns and "Preço" in exported.columns
+    assert of.to_internal_names(exported, OFFER_EXPORT_NAMES).columns == offers.columns
+    assert "Trecho" in of.rename_columns(errors, ERROR_EXPORT_NAMES).columns

@@ -83,6 +83,14 @@ def test_stream_equals_batch_across_restart(spark, data_root, tmp_path):
     paths = st.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     land(ordered[:half])
     st.ingest_once(spark, str(inbox), paths, max_files=9)
+    # Drop the last commit marker: the stream now looks as if it stopped after
+    # writing its last micro-batch but before committing it, so the restart
+    # replays that batch, which must overwrite rather than duplicate its rows.
+    commits = sorted((tmp_path / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    crc = commits[-1].with_name(f".{commits[-1].name}.crc")
+    if crc.exists():
+        crc.unlink()
     land(ordered[half:])
     st.ingest_once(spark, str(inbox), paths, max_files=9)
     batch = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(str(inbox))
