@@ -20,7 +20,7 @@ from farelens.operators import errors as er
 from farelens.operators import extract as ex
 from farelens.operators import offers as of
 from farelens.rules import DEFAULT_RULES, Rules
-from farelens.schemas import ERROR_COLUMNS, OFFER_COLUMNS
+from farelens.schemas import ERROR_COLUMNS
 from farelens.sources import captures as cs
 from farelens.sources.tables import read_table
 

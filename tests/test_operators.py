@@ -183,8 +183,6 @@ def test_upsert_keeps_untouched_paths(spark):
 
 
 def test_dedupe_and_stable_sort_against_brute_force(spark, tables):
-    import pandas as pd
-
     df = spark.read.parquet(f"{tables}/offer_snapshots.parquet")
     ordered = df.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
     local = ordered.toPandas().sort_values("_r", kind="stable")
@@ -196,7 +194,6 @@ def test_dedupe_and_stable_sort_against_brute_force(spark, tables):
     expect = local.sort_values(["route", "search_date", "price"], na_position="last", kind="stable")
     assert list(sorted_got.sort_values("position")["_r"]) == list(expect["_r"])
     assert list(sorted_got.sort_values("position")["position"]) == list(range(len(expect)))
-    assert isinstance(pd.DataFrame, type)
 
 
 def test_union_widens_types(spark):

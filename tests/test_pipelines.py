@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelens.plans import captures as pc
 from farelens.plans import inbox as ib
 from farelens.plans import tabular as tp
+from farelens.schemas import OFFER_COLUMNS
 from farelens.sources import history as hs
 from farelens.sources import tabular as tb
 from farelens.streaming import ingest as st
@@ -57,7 +58,7 @@ def test_drain_equals_one_unbounded_cycle(spark, data_root, tmp_path):
     store = hs.HistoryStore(str(tmp_path / "many"))
     passes = ib.drain(spark, files, store, state, n=7, first_run=dt.datetime(2026, 1, 1))
     assert len(passes) > 1 and all(p.pending <= 7 for p in passes)
-    assert _bag(store.read_offers(spark).select(*pc.OFFER_COLUMNS)) == _bag(one.offers)
+    assert _bag(store.read_offers(spark).select(*OFFER_COLUMNS)) == _bag(one.offers)
     final = store.read_state(spark)
     expected = ib.inc.upsert_signatures(state, ib.select_pending(files, state, pc.INBOX))
     assert _bag(final) == _bag(expected)
