@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +66,6 @@ def python_decoder(decode: Callable[[bytes], list[str]]):
     Used only when captures are real PDFs; text-layer captures decode on the
     JVM without Python.
     """
-    import pandas as pd
-
     result = T.StructType([T.StructField("pages", T.ArrayType(T.StringType())),
                            T.StructField("decode_error", T.StringType())])
 

@@ -125,3 +125,17 @@ def test_csv_delimiters_are_detected_per_file(spark, tmp_path):
     assert not report.unreadable
     got = sorted((r.x, r.y, r.z) for r in df.collect())
     assert got == [("1,5", "a", None), ("2", "b", None), ("3", None, "c"), ("4", "d", None)]
+
+
+def test_python_decoder_matches_native_decoding(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    files = spark.read.parquet(f"{tables}/capture_files.parquet")
+
+    def decode(blob: bytes) -> list[str]:
+        return blob.decode("utf-8").split("\x0c")
+
+    native, _ = pc.capture_outputs(pc.parse_inbox(files))
+    plugged, _ = pc.capture_outputs(pc.parse_inbox(files, decoder=decode))
+    assert _bag(native) == _bag(plugged)
+    bad = pc.cs.extract_pages(files, decode).where("NOT decoded").select("decode_error").distinct().collect()
+    assert {r.decode_error for r in bad} <= {"UnicodeDecodeError", "no pages"}
