@@ -1 +1 @@
-"""plans of the farelens package."""
+"""Jobs composed from the operators, each reading a folder of named tables: capture parsing views, inbox cycles, remote pulls, merges and exploration, and history analytics."""

@@ -1 +1 @@
-"""streaming of the farelens package."""
+"""Structured Streaming ingestion of captures arriving in an inbox."""
