@@ -288,7 +288,7 @@ def publish_current_offers(spark: SparkSession, tables: str) -> DataFrame:
     store.append_offers(_offers(spark, tables))
     store.append_errors(_errors(spark, tables))
     hs.publish_current(store, spark)
-    return spark.read.parquet(f"{store.current_path}/offers")
+    return hs.read_current(store, spark)
 
 
 WRITE_RUN_SNAPSHOT_SQL = f"""

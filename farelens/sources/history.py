@@ -104,18 +104,46 @@ def published_offers(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return filter_routes(history, rules.published_routes).select(*OFFER_COLUMNS)
 
 
-def publish_current(store: HistoryStore, spark: SparkSession, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Overwrite the current offers (published routes) and, when there are
-    any, the error history with ``in_both`` recomputed against all offers
-    before the route filter."""
+def publish_offers(store: HistoryStore, spark: SparkSession, rules: Rules = DEFAULT_RULES,
+                   run_id: str | None = None) -> DataFrame:
+    """Publish the current offers: all history on published routes.
+
+    The published dataset is partitioned by run like the history, so a
+    cycle publishes only its own run's partition (dynamic overwrite) and the
+    dataset still equals the filtered whole history; without ``run_id``
+    every partition is rebuilt (for example after the route list changed).
+    Returns the published dataset with the 13 offer columns.
+    """
     offers = store.read_offers(spark)
-    errors = store.read_errors(spark)
-    current = published_offers(offers, rules)
-    current.write.mode("overwrite").parquet(f"{store.current_path}/offers")
-    flagged = flag_in_both(errors, offers).select("run_id", *ERROR_COLUMNS)
+    if run_id is not None:
+        offers = offers.where(F.col("run_id") == run_id)
+        write_partition(filter_routes(offers, rules.published_routes), f"{store.current_path}/offers")
+    else:
+        (filter_routes(offers, rules.published_routes).hint("rebalance", "run_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("run_id").parquet(f"{store.current_path}/offers"))
+    return read_current(store, spark)
+
+
+def read_current(store: HistoryStore, spark: SparkSession) -> DataFrame:
+    """The published current offers (13 columns); empty before the first publication."""
+    return read_or_empty(spark, f"{store.current_path}/offers", OFFER_HISTORY_SCHEMA).select(*OFFER_COLUMNS)
+
+
+def publish_errors(store: HistoryStore, spark: SparkSession) -> DataFrame:
+    """Overwrite the published error history, unfiltered, with ``in_both``
+    recomputed against every stored offer (before any route filter); nothing
+    is written when there are no errors."""
+    flagged = flag_in_both(store.read_errors(spark), store.read_offers(spark)).select("run_id", *ERROR_COLUMNS)
     if not flagged.isEmpty():
         flagged.write.mode("overwrite").parquet(f"{store.current_path}/errors")
-    return current, flagged
+    return flagged
+
+
+def publish_current(store: HistoryStore, spark: SparkSession, rules: Rules = DEFAULT_RULES,
+                    run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish current offers (only ``run_id``'s partition when given) and the flagged error history."""
+    return publish_offers(store, spark, rules, run_id), publish_errors(store, spark)
 
 
 def write_run_snapshot(store: HistoryStore, published: DataFrame, errors: DataFrame, run_id: str,

@@ -41,8 +41,9 @@ def test_cycle_rerun_adds_nothing_and_change_is_picked_up(spark, data_root, tmp_
     assert history.count() == first.offers.count() + third.offers.count()
     retry = ib.run_cycle(spark, touched, store, state.limit(0), run_id="2026-01-01_02-00-00")
     assert retry.pending == 0
-    current = spark.read.parquet(f"{store.current_path}/offers")
+    current = hs.read_current(store, spark)
     assert current.where(~F.upper("route").isin(list(hs.DEFAULT_RULES.published_routes))).count() == 0
+    assert _bag(current) == _bag(hs.published_offers(store.read_offers(spark)))
 
 
 def capture_outputs_for(spark, files):
