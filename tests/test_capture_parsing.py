@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -83,3 +84,35 @@ def test_offer_and_error_tables(spark, tables, expected):
             for e in scanned.values() for n, c, x, pg in e["errors"]]
     assert errors == _bag(want)
     assert not any(isinstance(v, float) and math.isnan(v) for r in offers for v in r)
+
+
+def test_pages_text_routes_and_error_rows(spark, tables, expected):
+    rows = pq.read_table(os.path.join(tables, "capture_files.parquet"), columns=["path", "content"]).to_pylist()
+    pages = {r["path"]: (r["decoded"], None if r["pages"] is None else list(r["pages"]))
+             for r in pc.extract_pages(spark, tables).collect()}
+    assert pages == {r["path"]: (bf.decode(r["content"]) is not None, bf.decode(r["content"])) for r in rows}
+    texts = {r["path"]: r["text"] for r in pc.assemble_text(spark, tables).collect()}
+    want_text = {}
+    for r in rows:
+        p = bf.decode(r["content"])
+        if p is not None:
+            want_text[r["path"]] = re.sub(r"(\d)\n(\d)", r"\1\2", "".join(x + "\n" for x in p))
+    assert texts == want_text
+    routes = {r["path"]: r["route"] for r in pc.route_from_name(spark, tables).collect()}
+    assert routes == {r["path"]: re.split(r"[_.-]", r["path"].rsplit("/", 1)[-1])[0].upper() for r in rows}
+    errs = _bag(tuple(r) for r in pc.collect_errors(spark, tables).collect())
+    assert errs == _bag((p, *e) for p, x in expected.items() if x for e in x["errors"])
+
+
+def test_attach_header(spark, tables, expected):
+    got = _bag(tuple(r) for r in pc.attach_header(spark, tables).collect())
+    want = []
+    for p, e in expected.items():
+        if e is None:
+            continue
+        void = e["landing_error"] is not None
+        t = (e["times"] + [None] * 3)[:3]
+        head = (None,) * 6 if void else (e["airline"], *t, e["flight_type"], e["flight_date_text"])
+        for i, v, price, _ in e["ranked"]:
+            want.append((p, i, v, price, *head, e["search_text"], e["route"]))
+    assert got == _bag(want)
