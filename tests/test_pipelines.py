@@ -140,3 +140,18 @@ def test_python_decoder_matches_native_decoding(spark, data_root):
     assert _bag(native) == _bag(plugged)
     bad = pc.cs.extract_pages(files, decode).where("NOT decoded").select("decode_error").distinct().collect()
     assert {r.decode_error for r in bad} <= {"UnicodeDecodeError", "no pages"}
+
+
+def test_second_pull_with_new_state_lands_nothing(spark, data_root, tmp_path):
+    from farelens.plans import remote
+
+    tables = os.path.join(data_root, "sf0.01")
+    listing = spark.read.parquet(f"{tables}/drive_listing.parquet")
+    seen = spark.read.parquet(f"{tables}/fetched_ids.parquet")
+    first = remote.pull(spark, listing, seen, str(tmp_path / "first"))
+    assert first.new > 0 and first.landed.count() > 0
+    state = remote.read_seen_ids(spark, first.state_path)
+    assert state.count() == seen.select("file_id").distinct().count() + first.new
+    second = remote.pull(spark, listing, state, str(tmp_path / "second"))
+    assert second.new == 0 and second.landed.count() == 0
+    assert remote.read_seen_ids(spark, str(tmp_path / "missing")).count() == 0
