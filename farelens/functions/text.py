@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # information separators U+001C..U+001F.
 WS_CLASS = r"[\s\x1C-\x1F]"
+# The same characters as a plain string, for trim and translate (derived from
+# str.isspace over the Basic Multilingual Plane, where all of them lie).
+WS_CHARS = "".join(ch for ch in map(chr, range(0x10000)) if ch.isspace())
 
 # Line boundaries as Python's str.splitlines() sees them.
 LINE_BREAK = r"\r\n|[\n\r\x0B\x0C\x1C\x1D\x1E\u0085\u2028\u2029]"
@@ -25,8 +28,8 @@ def literal(text: str) -> str:
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, rf"(?U)^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove leading and trailing Unicode white space (scanning only the ends)."""
+    return F.trim(col, F.lit(WS_CHARS))
 
 
 def has_text(col: Column) -> Column:
@@ -92,7 +95,7 @@ def vendor_alternation(vendors: tuple[str, ...]) -> str:
 
 def normalise_for_vendor(line: Column) -> Column:
     """Lower case with every white-space character removed."""
-    return F.regexp_replace(F.lower(line), rf"(?U){WS_CLASS}+", "")
+    return F.translate(F.lower(line), WS_CHARS, "")
 
 
 def tag_vendor(line: Column, vendors: tuple[str, ...]) -> Column:
