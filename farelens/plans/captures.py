@@ -25,6 +25,10 @@ from farelens.sources import captures as cs
 from farelens.sources.tables import read_table
 
 INBOX = "file:/srv/fares/inbox/"
+# Columns of a parsed capture that the offer and error tables need; jobs that
+# materialise parsed captures keep only these, not the pages and line arrays.
+OUTPUT_COLUMNS = ("file_name", "landing_error", "airline", "time1", "time2", "time3", "flight_type",
+                  "flight_date_text", "flight_date", "search_date", "route", "ranked", "has_offers", "errors")
 
 
 def spread(files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.plans.captures import capture_outputs, parse_inbox
+from farelens.plans.captures import OUTPUT_COLUMNS, capture_outputs, parse_inbox
 from farelens.rules import DEFAULT_RULES, Rules
 from farelens.schemas import ERROR_COLUMNS, OFFER_COLUMNS, OFFER_SCHEMA, ERROR_SCHEMA
 from farelens.sources.history import write_partition
@@ -59,8 +59,12 @@ def capture_stream(spark: SparkSession, inbox: str, glob: str = "*.pdf", max_fil
 
 
 def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, rules: Rules = DEFAULT_RULES) -> None:
-    """Parse one micro-batch once and write its offers and errors."""
-    parsed = parse_inbox(batch, rules).persist()
+    """Parse one micro-batch once and write its offers and errors.
+
+    Only the columns both outputs need are cached, not the capture bytes and
+    line arrays; a lost cached block is recomputed from the batch's files.
+    """
+    parsed = parse_inbox(batch, rules).select(*OUTPUT_COLUMNS).persist()
     try:
         offers, errors = capture_outputs(parsed, rules)
         write_partition(offers.withColumn("batch_id", F.lit(batch_id)), paths.offers, "batch_id")
