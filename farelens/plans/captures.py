@@ -108,6 +108,11 @@ def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
     return cs.extract_pages(_captures(spark, tables)).select("path", "file_name", "pages", "decoded")
 
 
+ROUTE_FROM_NAME_SQL = """
+SELECT path, upper(regexp_extract(regexp_extract(path, '[^/]*$'), '^[^_.\\-]*')) AS route FROM capture_files
+"""
+
+
 def route_from_name(spark: SparkSession, tables: str) -> DataFrame:
     """The route code of every capture file, from its name."""
     files = _captures(spark, tables).select("path").withColumn("file_name", F.substring_index("path", "/", -1))
