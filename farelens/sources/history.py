@@ -9,6 +9,7 @@ snapshots, reports, merged tables) are separate outputs.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +86,17 @@ class HistoryStore:
         write_partition(conform_schema(errors, ERROR_HISTORY_SCHEMA), self.errors_path)
 
     def read_state(self, spark: SparkSession, initial: DataFrame | None = None) -> DataFrame:
-        """The latest version of the processed-file state, else ``initial``, else empty."""
+        """The latest version of the processed-file state, else ``initial``, else empty.
+
+        The latest version is found from the dataset's file listing (no job
+        runs), and only that version's partition is read.
+        """
         schema = T.StructType([*SIGNATURE_SCHEMA.fields, T.StructField("version", T.StringType())])
         versions = read_or_empty(spark, self.state_path, schema)
-        latest = versions.agg(F.max("version")).first()[0]
-        if latest is None:
+        found = {m.group(1) for f in versions.inputFiles() for m in [re.search(r"/version=([^/]+)/", f)] if m}
+        if not found:
             return initial if initial is not None else spark.createDataFrame([], SIGNATURE_SCHEMA)
-        return versions.where(F.col("version") == latest).select("path", "signature")
+        return versions.where(F.col("version") == max(found)).select("path", "signature")
 
     def write_state(self, state: DataFrame, version: str) -> None:
         """Write a new state version; earlier versions stay readable."""
