@@ -1,6 +1,6 @@
 """Fare-monitoring questions beyond the published tables.
 
-All three start from distinct offers (repeats across cumulative snapshots
+All of them start from distinct offers (repeats across cumulative snapshots
 collapsed map-side) or from parsed captures, then aggregate; windows run
 only over already-aggregated rows whose groups are bounded by the number of
 search days of one flight or the offers of one capture.
@@ -53,6 +53,44 @@ def vendor_rank_profile(offers: DataFrame) -> DataFrame:
             .withColumn("first_share", F.col("ranked_first") / F.col("offers")))
 
 
+MEDIAN_ACCURACY = 10000
+
+
+def capture_minima(offers: DataFrame) -> DataFrame:
+    """Each capture's lowest price over distinct offers, with its route and search date."""
+    return (remove_snapshot_repeats(offers).where(F.col("route").isNotNull())
+            .groupBy("file_name")
+            .agg(F.min(F.upper("route")).alias("route"), F.min("search_date").alias("search_date"),
+                 F.min("price").alias("min_price")))
+
+
+def route_price_trend(offers: DataFrame) -> DataFrame:
+    """Per route and week of search (Monday start): captures, the lowest capture
+    minimum and the approximate median capture minimum.
+
+    The median is a quantile sketch (bounded memory per group), so a route
+    holding a large share of all captures is summarised like any other.
+    """
+    minima = capture_minima(offers).where(F.col("search_date").isNotNull())
+    week = F.date_trunc("week", F.col("search_date")).cast("date")
+    return (minima.groupBy("route", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("captures"), F.min("min_price").alias("lowest_fare"),
+                 F.percentile_approx("min_price", 0.5, MEDIAN_ACCURACY).alias("median_fare")))
+
+
+def vendor_price_spread(offers: DataFrame) -> DataFrame:
+    """Per capture: the cheapest price, the approximate median over its distinct
+    (vendor, price) offers, and how far the median lies above the cheapest."""
+    pairs = (offers.select("file_name", F.upper("vendor").alias("vendor"), "price", F.upper("route").alias("route"))
+             .groupBy("file_name", "vendor", "price").agg(F.min("route").alias("route")))
+    return (pairs.groupBy("file_name")
+            .agg(F.min("route").alias("route"), F.count(F.lit(1)).alias("offers"),
+                 F.min("price").alias("min_price"),
+                 F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("median_price"))
+            .withColumn("spread", F.col("median_price") - F.col("min_price"))
+            .withColumn("spread_share", F.when(F.col("median_price") > 0, F.col("spread") / F.col("median_price"))))
+
+
 def capture_delays(parsed: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Per route: days between each capture's search date and the local date
     it was last modified (arrived), as count, mean, maximum and late share
@@ -103,6 +141,16 @@ def vendor_rank_profile_by_route(spark: SparkSession, tables: str) -> DataFrame:
     return vendor_rank_profile(read_table(spark, tables, "offer_snapshots"))
 
 
+def route_price_trend_by_week(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly fare level per route from the offer history."""
+    return route_price_trend(read_table(spark, tables, "offer_snapshots"))
+
+
+def vendor_price_spread_by_capture(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the typical vendor price exceeds the cheapest, per capture."""
+    return vendor_price_spread(read_table(spark, tables, "offer_snapshots"))
+
+
 def late_capture_delay(spark: SparkSession, tables: str, inbox: str = INBOX) -> DataFrame:
     """How long inbox captures take to arrive after their search, per route."""
     files = scan_captures(read_table(spark, tables, "capture_files"), inbox)

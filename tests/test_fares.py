@@ -53,3 +53,41 @@ def test_late_capture_delay_is_consistent(spark, tables):
     rows = fares.late_capture_delay(spark, tables).collect()
     for r in rows:
         assert r.captures > 0 and 0.0 <= r.late_share <= 1.0 and r.max_delay_days >= math.floor(r.avg_delay_days)
+
+
+def _lower_median(values):
+    ordered = sorted(values)
+    return ordered[max(1, math.ceil(0.5 * len(ordered))) - 1]
+
+
+def test_route_price_trend(spark, tables):
+    d = _distinct(tables)
+    d = d[d.route.notna()].copy()
+    d["route"] = d.route.str.upper()
+    def first_date(values):
+        dates = [v for v in values if v is not None and not pd.isna(v)]
+        return min(dates) if dates else None
+
+    caps = d.groupby("file_name").agg(route=("route", "min"), search_date=("search_date", first_date),
+                                      min_price=("price", "min")).reset_index()
+    caps = caps[caps.search_date.notna()].copy()
+    caps["week"] = pd.to_datetime(caps.search_date).dt.to_period("W-SUN").dt.start_time.dt.date
+    want = {}
+    for (route, week), g in caps.groupby(["route", "week"]):
+        want[(route, week)] = (len(g), round(g.min_price.min(), 6), round(_lower_median(list(g.min_price)), 6))
+    got = {(r.route, r.week_start): (r.captures, round(r.lowest_fare, 6), round(r.median_fare, 6))
+           for r in fares.route_price_trend_by_week(spark, tables).collect()}
+    assert got == want
+
+
+def test_vendor_price_spread(spark, tables):
+    d = pd.read_parquet(f"{tables}/offer_snapshots.parquet")
+    d["vendor"] = d.vendor.str.upper()
+    pairs = d.drop_duplicates(["file_name", "vendor", "price"])
+    want = {}
+    for name, g in pairs.groupby("file_name"):
+        med = _lower_median(list(g.price))
+        want[name] = (len(g), round(g.price.min(), 6), round(med, 6))
+    got = {r.file_name: (r.offers, round(r.min_price, 6), round(r.median_price, 6))
+           for r in fares.vendor_price_spread_by_capture(spark, tables).collect()}
+    assert got == want
