@@ -155,3 +155,26 @@ def test_second_pull_with_new_state_lands_nothing(spark, data_root, tmp_path):
     second = remote.pull(spark, listing, state, str(tmp_path / "second"))
     assert second.new == 0 and second.landed.count() == 0
     assert remote.read_seen_ids(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_merge_snapshot_files_against_pandas(spark, tables):
+    import pandas as pd
+
+    from farelens.plans import tabular as tabular_jobs
+
+    current = pd.read_parquet(f"{tables}/offer_snapshots.parquet")
+    older = pd.read_parquet(f"{tables}/offer_snapshots_v1.parquet")
+    older["price"] = older["price"].astype("float64")
+    both = pd.concat([current, older], ignore_index=True, sort=False)
+    keys = list(OFFER_COLUMNS)
+    kept = both.drop_duplicates(keys, keep="last")
+    ordered = kept.sort_values(["route", "search_date", "file_name"], na_position="last", kind="stable")
+
+    def norm(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+    want = [tuple(norm(v) for v in row) + (i,) for i, row in
+            enumerate(ordered[[c for c in current.columns] + ["sheet"]].itertuples(index=False))]
+    got = sorted((tuple(r) for r in tabular_jobs.merge_snapshot_files(spark, tables).collect()), key=lambda r: r[-1])
+    assert len(got) == len(want)
+    assert [tuple(norm(v) for v in r) for r in got] == want
