@@ -115,6 +115,8 @@ def test_merge_keeps_last_file_row_and_excludes_output(spark, tmp_path):
     assert len(rerun_paths) == len(paths)
     report = {r.source_file: r for r in result.report.collect()}
     assert sum(r.rows for r in report.values()) == 3 and {r.rows_after for r in report.values()} == {2}
+    again = tp.merge_folder(spark, str(tmp_path), out, "*.parquet", recursive=True, dedupe_on=["k"], sort_by=["k"])
+    assert sorted(tuple(r) for r in again.merged.collect()) == [(1, "z", None, 0), (2, "y", "20.0", 1)]
 
 
 def test_csv_delimiters_are_detected_per_file(spark, tmp_path):
