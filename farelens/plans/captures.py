@@ -120,80 +120,99 @@ def route_from_name(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each decoded capture's pages joined into one text, digits split by a line break glued."""
     return _parsed(spark, tables).select("path", "text")
 
 
 def split_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each capture's trimmed non-blank lines with their positions."""
     return _parsed(spark, tables).select("path", F.posexplode_outer("all_lines").alias("line_no", "line")).where(F.col("line_no").isNotNull())
 
 
 def truncate_at_marker(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines before the end-of-offers marker, so add-on sections yield no offers."""
     return _parsed(spark, tables).select("path", F.posexplode_outer("lines").alias("line_no", "line")).where(F.col("line_no").isNotNull())
 
 
 def extract_search_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each capture's search stamp from its first ten remaining lines."""
     return _parsed(spark, tables).select("path", "search_text")
 
 
 def tag_vendor(spark: SparkSession, tables: str) -> DataFrame:
+    """The seller named on each remaining line, if any."""
     return _parsed(spark, tables).select("path", F.inline_outer("tagged")).where(F.col("line_no").isNotNull()).select("path", "line_no", "vendor")
 
 
 def parse_price(spark: SparkSession, tables: str) -> DataFrame:
+    """The Brazilian-real price on each remaining line, if it has a valid one."""
     return _parsed(spark, tables).select("path", F.inline_outer("tagged")).where(F.col("line_no").isNotNull()).select("path", "line_no", "price")
 
 
 def pair_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """One offer per consumed price, paired with the seller named most recently before it."""
     return _parsed(spark, tables).select("path", F.inline_outer("offers")).where(F.col("line_no").isNotNull())
 
 
 def exclude_vendors(spark: SparkSession, tables: str) -> DataFrame:
+    """The paired offers without the search site's own listings."""
     paired = pair_offers(spark, tables)
     return of.exclude_vendors(paired, DEFAULT_RULES.excluded_vendors)
 
 
 def rank_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Each offer ranked within its capture, cheapest first, ties sharing the lowest rank."""
     return _parsed(spark, tables).select("path", F.inline_outer("ranked")).where(F.col("line_no").isNotNull())
 
 
 def attach_header(spark: SparkSession, tables: str) -> DataFrame:
+    """Each ranked offer with its capture's flight header, search stamp and route."""
     return (of.attach_header(_parsed(spark, tables))
             .select("path", "line_no", "vendor", "price", "airline", "time1", "time2", "time3",
                     "flight_type", "flight_date_text", "search_text", "route"))
 
 
 def classify_first_page(spark: SparkSession, tables: str) -> DataFrame:
+    """The error code of the first first-page rule matching each capture, or null."""
     return _parsed(spark, tables).select("path", "error_code")
 
 
 def error_context(spark: SparkSession, tables: str) -> DataFrame:
+    """The excerpt around the winning rule's match for each error page."""
     return keep_rows(_parsed(spark, tables), F.col("error_code").isNotNull(), ["path", "error_code", "context"])
 
 
 def classify_landing_page(spark: SparkSession, tables: str) -> DataFrame:
+    """Captures showing a site's landing page instead of results."""
     return _parsed(spark, tables).select("path", "landing_error")
 
 
 def extract_times(spark: SparkSession, tables: str) -> DataFrame:
+    """The clock tokens of each capture's header and the first three of them."""
     return _parsed(spark, tables).select("path", "times", "time1", "time2", "time3")
 
 
 def classify_stops(spark: SparkSession, tables: str) -> DataFrame:
+    """Each capture's flight type: direct, or the number of connections or stops."""
     return _parsed(spark, tables).select("path", "flight_type")
 
 
 def detect_airline(spark: SparkSession, tables: str) -> DataFrame:
+    """The operating airline named on each capture's first page."""
     return _parsed(spark, tables).select("path", "airline")
 
 
 def extract_flight_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Each capture's outbound flight date as dd/MM/yyyy text."""
     return _parsed(spark, tables).select("path", "flight_date_text")
 
 
 def parse_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each capture's flight date and search date as dates."""
     return _parsed(spark, tables).select("path", "flight_date", "search_date")
 
 
 def collect_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """First-page and landing-page matches as error rows, up to two per capture."""
     return (_parsed(spark, tables).select("path", F.inline_outer("errors"))
             .where(F.col("error_code").isNotNull()))
