@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,17 +97,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = POSITION) ->
     The sort is range-partitioned; the sorted rows are checkpointed so ids
     and partitions are fixed, each partition's size is counted, and a row's
     position is its partition's offset plus its place in the partition.  The
-    offsets table has one row per partition, so it is broadcast.
+    size table has one row per partition (a count bounded by the cluster's
+    task count, not by the data), so it is summed on the driver and broadcast.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_id"), 33)
     local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (ids.withColumn("_part", part).join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    sizes = sorted((r[0], r[1]) for r in ids.groupBy(part.alias("_part")).count().collect())
+    rows, total = [], 0
+    for p, n in sizes:
+        rows.append((p, total))
+        total += n
+    offsets = spark.createDataFrame(rows, "_part long, _offset long")
+    return (ids.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local).cast("long"))
             .drop("_id", "_part", "_offset"))
 
