@@ -139,8 +139,9 @@ def publish_errors(store: HistoryStore, spark: SparkSession) -> DataFrame:
     """Overwrite the published error history, unfiltered, with ``in_both``
     recomputed against every stored offer (before any route filter); nothing
     is written when there are no errors."""
-    flagged = flag_in_both(store.read_errors(spark), store.read_offers(spark)).select("run_id", *ERROR_COLUMNS)
-    if not flagged.isEmpty():
+    errors = store.read_errors(spark)
+    flagged = flag_in_both(errors, store.read_offers(spark)).select("run_id", *ERROR_COLUMNS)
+    if not errors.isEmpty():
         flagged.write.mode("overwrite").parquet(f"{store.current_path}/errors")
     return flagged
 
