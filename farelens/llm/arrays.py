@@ -122,3 +122,9 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     anywhere = later.copy()
     anywhere[order[:-1]] |= same
     return anywhere, later
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in rising order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
