@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLOCK = 1 << 16
 
@@ -39,3 +41,28 @@ def merged_table(blocks: DataFrame, bits: int, kind: type, merge: Callable = np.
     for row in blocks.repartition("block").mapInArrow(add, "block int, cells binary").toLocalIterator():
         parts[row.block] = np.frombuffer(row.cells, kind)
     return table
+
+
+def membership(keys: DataFrame, bits: int = 24) -> Callable[[Column], Column]:
+    """A test whether a 64-bit hash may be among ``keys``, a single column of such hashes.
+
+    It is never wrong about hashes that are, and tells nearly all others apart
+    while the keys are fewer than the table's ``2^bits`` places.  Use it to thin out rows
+    before an exact join.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << bits, np.bool_)
+        for batch in batches:
+            table[batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - bits)] = True
+        yield blocks_of(table)
+
+    table = merged_table(keys.mapInArrow(mark, "block int, cells binary"), bits, np.bool_, np.logical_or)
+    shared = keys.sparkSession.sparkContext.broadcast(np.packbits(table, bitorder="little"))
+
+    @F.pandas_udf("boolean")
+    def may_hold(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - bits)
+        return pd.Series((shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
+
+    return may_hold

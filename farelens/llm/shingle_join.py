@@ -17,12 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import LOWER, SpanHash, distinct, joined, mix, slices, texts_of, word_spans
-from farelens.llm.cells import blocks_of, merged_table
+from farelens.llm.cells import blocks_of, membership, merged_table
 from farelens.llm.components import connected_components
 from farelens.llm.storage import stored
 from farelens.sources.tables import read_table
@@ -134,23 +135,15 @@ def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
     A table of bits tells nearly all other documents apart where they are read.
     """
-    bits = 24
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << bits, np.bool_)
-        for batch in batches:
-            table[batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - bits)] = True
-        yield blocks_of(table)
-
-    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(merged_table(keys.mapInArrow(mark, "block int, cells binary"), bits, np.bool_, np.logical_or)))
+    may_hold = membership(keys)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = wanted.value
         for batch in batches:
             texts = texts_of(batch.column(0))
             for start, stop in slices(texts):
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
-                found = [k for k in sets if table[(k % (1 << 64)) >> (64 - bits) >> 3] >> (7 - ((k % (1 << 64)) >> (64 - bits)) % 8) & 1]
+                found = np.array(list(sets), np.int64)
+                found = found[may_hold.func(pd.Series(found)).to_numpy()].tolist()
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([sets[k].astype(np.int64) for k in found], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
     found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<long>")
