@@ -55,6 +55,14 @@ def spans_of(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), folded).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def suspicious(text: Column) -> Column:
+    """Whether any rule matches at all, whatever the length."""
+    found = F.lit(False)
+    for pattern, _, _ in RULES.values():
+        found |= text.rlike(pattern)
+    return found
+
+
 def scan_unseen(contents: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION) -> DataFrame:
     """Ledger rows for the digests that the ledger lacks under this rule version.
 
@@ -64,35 +72,63 @@ def scan_unseen(contents: DataFrame, ledger: DataFrame, rule_version: str = RULE
     """
     known = ledger.where(F.col("rule_version") == rule_version).select("digest")
     unseen = contents.join(known, "digest", "left_anti")
-    suspicious = F.lit(False)
-    for pattern, _, _ in RULES.values():
-        suspicious |= F.col("text").rlike(pattern)
-    text = F.when(suspicious, F.col("text"))
+    text = F.when(suspicious(F.col("text")), F.col("text"))
     distinct = unseen.select("digest", text.alias("text")).distinct()
     spans = F.concat(*(spans_of(F.col("text"), kind) for kind in RULES))
     return distinct.select("digest", F.lit(rule_version).alias("rule_version"),
                            F.when(F.col("text").isNull(), F.array().cast(f"array<{SPAN}>")).otherwise(F.array_sort(spans)).alias("spans"))
 
 
-def scan_versions(versions: DataFrame, ledger_path: str, rule_version: str = RULE_VERSION) -> DataFrame:
-    """Findings for every row of ``versions`` (``doc_id``, ``text``; other columns are ignored).
+def digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
+def update_ledger(versions: DataFrame, ledger_path: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Scan the contents of ``versions`` (``text``) that the ledger at ``ledger_path`` lacks.
 
-    Appends unseen contents to the ledger at ``ledger_path``, which is created if
-    missing.  Several versions of a document are several rows.  Returns
-    ``doc_id``, ``digest`` and ``spans`` (start, rule number, end), an empty array
-    where nothing was found; a null text counts as empty.
+    The ledger is created if missing.  Returns ``digest`` and ``spans`` of all contents that have findings.
     """
     spark = versions.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    contents = versions.select("doc_id", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("digest"))
     schema = spark.createDataFrame([], LEDGER).schema
-    scan_unseen(contents.select("digest", "text"), read_or_empty(spark, ledger_path, schema), rule_version).write.mode("append").parquet(ledger_path)
-    findings = (read_or_empty(spark, ledger_path, schema)
-                .where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).select("digest", "spans"))
-    return contents.select("doc_id", "digest").join(findings, "digest", "left").select(
+    contents = versions.select(digest(F.col("text")).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
+    scan_unseen(contents, read_or_empty(spark, ledger_path, schema), rule_version).write.mode("append").parquet(ledger_path)
+    return (read_or_empty(spark, ledger_path, schema)
+            .where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).select("digest", "spans"))
+
+
+def scan_versions(versions: DataFrame, ledger_path: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Findings for every row of ``versions`` (``doc_id``, ``text``; other columns are ignored).
+
+    Several versions of a document are several rows.  Returns ``doc_id``, ``digest`` and
+    ``spans`` (start, rule number, end), an empty array where nothing was found; a null
+    text counts as empty.
+    """
+    findings = update_ledger(versions, ledger_path, rule_version)
+    return versions.select("doc_id", digest(F.col("text")).alias("digest")).join(findings, "digest", "left").select(
         "doc_id", "digest", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
 
+def redact_secrets(documents: DataFrame, ledger_path: str, mask: str = "[secret]") -> DataFrame:
+    """The documents, all columns, with ``mask`` in place of every secret.
+
+    Only texts that some rule matches are joined to the ledger.
+    """
+    findings = update_ledger(documents, ledger_path).select(F.col("digest").alias("__digest"), F.col("spans").alias("__spans"))
+    text = F.coalesce("text", F.lit(""))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        inside = span["start"] < done["at"]  # of the secret before
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], gap, F.when(inside, "").otherwise(mask)).alias("text"))
+
+    masked = F.aggregate("__spans", start, step, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
+    looks = suspicious(text)
+    flagged = documents.where(looks).join(findings, digest(F.col("text")) == F.col("__digest"), "left")
+    flagged = flagged.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(masked)).select(*documents.columns)
+    return documents.where(~looks).union(flagged)
+
+
 def written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, RULES))

@@ -194,6 +194,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return measured.join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_per_group(documents: DataFrame) -> DataFrame:
+    """The documents, all columns, without near copies: the smallest id of each group stays.
+
+    Of equal rows one stays.  An id with several texts stays if one of them does, and rows
+    without an id stay.  Only rows that may have to go are joined to the groups.
+    """
+    groups = near_duplicate_groups(documents).where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("component_id") == F.col("doc_id")).alias("stays"))
+    doubtful = stored(groups.where("not stays or rows > 1").select(F.col("doc_id").alias("__id"), F.col("stays").alias("__stays")), "copies")
+    may_hold = membership(doubtful.select(F.xxhash64("__id")))
+    doubted = may_hold(F.xxhash64("doc_id"))
+    judged = documents.where(doubted).join(doubtful, F.col("doc_id") == F.col("__id"), "left").where(F.coalesce("__stays", F.lit(True)))
+    once = judged.where("__stays").select(*documents.columns).dropDuplicates(["doc_id", "text"])
+    return documents.where(~doubted).union(judged.where("__stays is null").select(*documents.columns)).union(once)
+
+
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicate_groups(read_table(spark, tables, "documents"))
