@@ -53,18 +53,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, BASE, dtype=np.uint64)
-    down = np.full(size, pow(BASE, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+PAGE = 16  # powers of the base are products of one from each of two short tables
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse; tables are kept by rounded size."""
-    up, down = _power_table(1 << max(16, int(size).bit_length()))
-    return up[:size], down[:size]
+@lru_cache(maxsize=None)
+def _page_powers(base: int) -> np.ndarray:
+    table = np.full(1 << PAGE, base, dtype=np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+def powers(size: int) -> np.ndarray:
+    """The first powers of the hash base."""
+    pages = _page_powers(pow(BASE, 1 << PAGE, 1 << 64))[:(size >> PAGE) + 1]
+    return np.multiply.outer(pages, _page_powers(BASE)[:min(size, 1 << PAGE)]).ravel()[:size]
+
+
+def inverse_powers(at: np.ndarray) -> np.ndarray:
+    """The inverse of the hash base, raised to each of the given numbers."""
+    inverse = pow(BASE, -1, 1 << 64)
+    return _page_powers(pow(inverse, 1 << PAGE, 1 << 64))[at >> PAGE] * _page_powers(inverse)[at & ((1 << PAGE) - 1)]
 
 
 class SpanHash:
@@ -75,15 +83,14 @@ class SpanHash:
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        up, self.down = powers(len(symbols) + 1)
         self.sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
         values = symbols.astype(np.uint64)
         values += np.uint64(1)
-        values *= up[:-1]
+        values *= powers(len(symbols))
         np.cumsum(values, out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * inverse_powers(starts))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

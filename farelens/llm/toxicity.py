@@ -61,7 +61,7 @@ def mean_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sparse_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as a sparse matrix: row, feature, and the feature's share of the row's words in percent."""
     size, found = 1 << FEATURE_BITS, []
-    for start, stop in slices(texts):
+    for start, stop in slices(texts, 1 << 20):
         codes, bounds = features(texts[start:stop])
         pairs, times = np.unique((owners(bounds)[:, None] * size + codes).ravel(), return_counts=True)
         row = pairs // size
@@ -129,12 +129,21 @@ def learn_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).toArrow())
-    if not rows.num_rows:
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts).combine_chunks()
+            matrix = sparse_rows(texts_of(table.column(0).combine_chunks()))
+            model = fit_severity(*matrix, severity_grades(*matrix, table.column(1).to_numpy() > 0))
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (model.weights, model.thresholds)], ["weights", "thresholds"])
+
+    # One task fits the model, whose data are bounded; the driver only gets the weights.
+    fitted = rows.select("text", "toxic").repartition(1).mapInArrow(fit, "weights binary, thresholds binary").first()
+    if fitted is None:
         return Severity(np.zeros(1 << FEATURE_BITS, np.float32), np.array([500.0]))
-    toxic = rows["toxic"].to_numpy() > 0
-    matrix = sparse_rows(texts_of(rows["text"].combine_chunks()))
-    return fit_severity(*matrix, severity_grades(*matrix, toxic))
+    return Severity(np.frombuffer(fitted.weights, np.float32), np.frombuffer(fitted.thresholds))
 
 
 def score_severity(documents: DataFrame, model: Severity) -> DataFrame:
