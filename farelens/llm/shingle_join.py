@@ -30,7 +30,7 @@ from farelens.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 80  # in percent
-COUNTER_BITS = 21
+COUNTER_BITS = 22
 FREQUENT = 0.02  # of all documents
 SALTS = 32
 
@@ -126,12 +126,13 @@ def _candidates(documents: DataFrame, counts: np.ndarray, frequent: int) -> Data
     # Only pairs of frequent shingles can gather a large share of all documents.
     salt = F.when(F.col("hot"), F.pmod("set_key", F.lit(SALTS))).otherwise(0)
     block = Window.partitionBy("entry", "salt")
-    held = entries.withColumn("salt", salt).withColumns({"pivot": F.min("set_key").over(block), "top": F.max("set_key").over(block)})
-    return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "pivot").distinct(), "shared-entries")
+    held = entries.withColumn("salt", salt).withColumns({"pivot": F.min("set_key").over(block), "top": F.max("set_key").over(block), "n_pivot": F.min_by("n", "set_key").over(block)})
+    return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "pivot", "n_pivot").distinct(), "shared-entries")
 
 
 def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The shingles of the sets in ``keys``: ``set_key``, ``shingles``.
+    """The sets in ``keys``: ``set_key``, ``shingles``.  Half of each hash is enough to
+    compare two sets: two of n shingles differ in their overlap with a chance of n^2 / 2^32.
 
     A table of bits tells nearly all other documents apart where they are read.
     """
@@ -144,9 +145,9 @@ def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
                 found = np.array(list(sets), np.int64)
                 found = found[may_hold.func(pd.Series(found)).to_numpy()].tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([sets[k].astype(np.int64) for k in found], pa.list_(pa.int64()))], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([(sets[k] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in found], pa.list_(pa.int32()))], ["set_key", "shingles"])
 
-    found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<long>")
+    found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<int>")
     return stored(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
 
 
@@ -172,8 +173,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = _candidates(documents, counts, frequent)
     sets = _sets_of(documents, shared.select("set_key").distinct())
 
-    sizes_fit = F.least("n", "n_b") * 100 >= SIMILARITY * F.greatest("n", "n_b")
-    first = shared.where("set_key != pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
+    sizes_fit = lambda other: F.least("n", other) * 100 >= SIMILARITY * F.greatest("n", other)
+    first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit("n_pivot")).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     heads = shared.groupBy("entry").agg(F.min("pivot").alias("b"), F.max("pivot").alias("top")).where("b != top").drop("top")
     first = first.union(shared.where("set_key = pivot").join(heads, "entry").where("pivot != b").select(F.col("pivot").alias("a"), "b"))
     links = stored(_linked(first.distinct(), sets), "links")
@@ -183,7 +184,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
     open_entries = stored(placed.join(split, "entry", "left_semi"), "open-entries")
     other = open_entries.select("entry", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    second = (open_entries.join(other, "entry").where((F.col("component") < F.col("component_b")) & sizes_fit)
+    second = (open_entries.join(other, "entry").where((F.col("component") < F.col("component_b")) & sizes_fit("n_b"))
               .select(F.col("set_key").alias("a"), "b").distinct())
     groups = connected_components(links.union(_linked(second, sets)))
 
