@@ -18,15 +18,17 @@ from farelens.schemas import OFFER_COLUMNS
 from farelens.session import checkpoint_root
 
 EXACT_SUM = "decimal(38,10)"
+LARGEST_EXACT = 1e18
 
 
 def exact_sum(col: Column) -> Column:
-    """Sum doubles through a decimal so the result is independent of row order."""
-    return F.sum(col.cast(EXACT_SUM)).cast("double")
+    """Sum doubles through a decimal so the result is independent of row order;
+    with values too large for one, as doubles."""
+    return F.when(F.max(F.abs(col)) < LARGEST_EXACT, F.try_sum(col.try_cast(EXACT_SUM)).cast("double")).otherwise(F.sum(col))
 
 
 def exact_avg(col: Column) -> Column:
-    return F.avg(col.cast(EXACT_SUM)).cast("double")
+    return F.when(F.max(F.abs(col)) < LARGEST_EXACT, F.try_avg(col.try_cast(EXACT_SUM)).cast("double")).otherwise(F.avg(col))
 
 
 def remove_snapshot_repeats(offers: DataFrame, keys: Sequence[str] = OFFER_COLUMNS) -> DataFrame:

@@ -8,7 +8,9 @@ never shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ def filter_manifest(listing: DataFrame, folder: str, cutoff_local: str, tz: str
 
     Repeated listing rows stay as they are.
     """
-    cutoff = F.to_utc_timestamp(F.lit(cutoff_local.replace("T", " ")).cast("timestamp"), tz)
+    local = dt.datetime.fromisoformat(cutoff_local).replace(tzinfo=ZoneInfo(tz))
+    cutoff = F.timestamp_seconds(F.lit(int(local.timestamp())))
     return listing.where((F.col("mime_type") == mime_type) & (~F.col("trashed"))
                          & F.coalesce(F.array_contains("parents", folder), F.lit(False))
                          & (F.col("created_time") >= cutoff))

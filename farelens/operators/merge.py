@@ -19,9 +19,12 @@ def _number_type(t: T.DataType) -> bool:
 
 def to_text(col: Column, dtype: T.DataType) -> Column:
     """Text form used when a column's types conflict: dates as yyyy-MM-dd,
-    integers as plain digits, doubles with at least one fractional digit."""
+    integers as plain digits, doubles with at least one fractional digit and
+    without an exponent (below 1e28)."""
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return col.cast("double").cast("string")
+        text = col.cast("double").cast("string")
+        plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
+        return F.when(text.contains("E") & (F.abs(col) >= 1), F.coalesce(plain, text)).otherwise(text)
     return col.cast("string")
 
 

@@ -41,10 +41,14 @@ def spread(files: DataFrame) -> DataFrame:
     return files
 
 
-def parse_inbox(files: DataFrame, rules: Rules = DEFAULT_RULES, decoder: Callable | None = None) -> DataFrame:
+def parse_inbox(files: DataFrame, rules: Rules = DEFAULT_RULES, decoder: Callable | None = None,
+                keep_undecoded: bool = False) -> DataFrame:
     """Decode and parse captures: one row per decoded capture with its header,
-    lines, tagged lines, ranked offers, publishable offers and error rows."""
-    decoded = cs.extract_pages(spread(files), decoder).where(F.col("decoded"))
+    lines, tagged lines, ranked offers, publishable offers and error rows.
+    With ``keep_undecoded``, the others stay too, told by ``decode_error``."""
+    decoded = cs.extract_pages(spread(files), decoder)
+    if not keep_undecoded:
+        decoded = decoded.where(F.col("decoded"))
     return (ex.parse_captures(decoded, rules)
             .transform(of.parse_dates)
             .transform(of.flag_publishable, rules)

@@ -86,7 +86,8 @@ def python_decoder(decode: Callable[[bytes], list[str]]):
                 errors.append(type(exc).__name__)
         return pd.DataFrame({"pages": pages, "decode_error": errors})
 
-    return run
+    # An optimiser may evaluate a deterministic function again for every filter on its result.
+    return run.asNondeterministic()
 
 
 def extract_pages(files: DataFrame, decoder: Callable | None = None) -> DataFrame:

@@ -38,10 +38,11 @@ def catalog_files(files: DataFrame, folder: str, types: Sequence[str] = ("parque
 
 def file_inventory(files: DataFrame, root: str, tz: str = "America/Sao_Paulo") -> DataFrame:
     """Relative path, local modification time (yyyy-MM-dd HH:mm:ss, in ``tz``)
-    and size in KiB rounded half-to-even to one decimal.  Assumes a UTC
-    session time zone, as :func:`farelens.session.build_session` sets."""
+    and size in KiB rounded half-to-even to one decimal, whatever the
+    session's own time zone."""
     prefix = root.rstrip("/") + "/"
     rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-    local = F.date_format(F.from_utc_timestamp(F.col("modification_time"), tz), "yyyy-MM-dd HH:mm:ss")
+    wall = F.convert_timezone(F.current_timezone(), F.lit(tz), F.col("modification_time").cast("timestamp_ntz"))
+    local = F.substring(wall.cast("string"), 1, 19)
     return files.select(rel.alias("relative_path"), local.alias("modified_local"),
                         F.bround(F.col("length") / 1024.0, 1).alias("size_kib"))

@@ -37,6 +37,9 @@ def write_partition(df: DataFrame, path: str, column: str = "run_id") -> None:
      .partitionBy(column).parquet(path))
 
 
+QUARANTINE_SCHEMA = "path string, decode_error string, run_id string"
+
+
 @dataclass(frozen=True)
 class HistoryStore:
     """Folders of one deployment: history, publications and processed-file state."""
@@ -85,15 +88,30 @@ class HistoryStore:
             errors = errors.withColumn("run_id", F.lit(run_id))
         write_partition(conform_schema(errors, ERROR_HISTORY_SCHEMA), self.errors_path)
 
-    def read_state(self, spark: SparkSession, initial: DataFrame | None = None) -> DataFrame:
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        """Captures that could not be decoded, with the reason and the run that met them."""
+        return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
+
+    def read_state(self, spark: SparkSession, initial: DataFrame | None = None, retried: str | None = None) -> DataFrame:
         """The latest version of the processed-file state, else ``initial``, else empty.
 
+        For a run that is ``retried``, the state from before it: the run then selects all
+        its captures again, so that replacing its output loses none.  Only the latest run can be retried.
+
         The latest version is found from the dataset's file listing (no job
         runs), and only that version's partition is read.
         """
         schema = T.StructType([*SIGNATURE_SCHEMA.fields, T.StructField("version", T.StringType())])
         versions = read_or_empty(spark, self.state_path, schema)
         found = {m.group(1) for f in versions.inputFiles() for m in [re.search(r"/version=([^/]+)/", f)] if m}
+        if retried in found:
+            if retried != max(found):
+                raise ValueError(f"{retried} is not the latest run, so it can't be repeated")
+            found.remove(retried)
         if not found:
             return initial if initial is not None else spark.createDataFrame([], SIGNATURE_SCHEMA)
         return versions.where(F.col("version") == max(found)).select("path", "signature")

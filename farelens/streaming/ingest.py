@@ -11,6 +11,7 @@ micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,21 +51,26 @@ class StreamPaths:
 
 
 def capture_stream(spark: SparkSession, inbox: str, glob: str = "*.pdf", max_files: int | None = None) -> DataFrame:
-    """The inbox as a stream of capture rows, oldest files first."""
+    """The inbox as a stream of capture rows, oldest files first.
+
+    The source ignores files that are older than its newest one by more than its
+    age limit; the limit here is longer than any file time spans.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-              .option("latestFirst", "false").option("maxFileAge", "3650d"))
+              .option("latestFirst", "false").option("maxFileAge", "100000d"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.load(inbox).withColumnRenamed("modificationTime", "modification_time")
 
 
-def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, rules: Rules = DEFAULT_RULES) -> None:
+def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, rules: Rules = DEFAULT_RULES,
+                decoder: Callable | None = None) -> None:
     """Parse one micro-batch once and write its offers and errors.
 
     Only the columns both outputs need are cached, not the capture bytes and
     line arrays; a lost cached block is recomputed from the batch's files.
     """
-    parsed = parse_inbox(batch, rules).select(*OUTPUT_COLUMNS).persist()
+    parsed = parse_inbox(batch, rules, decoder).select(*OUTPUT_COLUMNS).persist()
     try:
         offers, errors = capture_outputs(parsed, rules)
         write_partition(offers.withColumn("batch_id", F.lit(batch_id)), paths.offers, "batch_id")
@@ -74,20 +80,21 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, rules: Rule
 
 
 def start_ingest(spark: SparkSession, inbox: str, paths: StreamPaths, once: bool = True,
-                 max_files: int | None = None, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+                 max_files: int | None = None, rules: Rules = DEFAULT_RULES,
+                 decoder: Callable | None = None) -> StreamingQuery:
     """Start the ingestion stream: drain the backlog once (``availableNow``) or
     run a micro-batch every 600 seconds."""
     writer = (capture_stream(spark, inbox, max_files=max_files).writeStream
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, paths, rules))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, paths, rules, decoder))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=f"{CYCLE_SECONDS} seconds")
     return writer.start()
 
 
 def ingest_once(spark: SparkSession, inbox: str, paths: StreamPaths, max_files: int | None = None,
-                rules: Rules = DEFAULT_RULES) -> None:
+                rules: Rules = DEFAULT_RULES, decoder: Callable | None = None) -> None:
     """Process everything that has arrived, then stop."""
-    query = start_ingest(spark, inbox, paths, True, max_files, rules)
+    query = start_ingest(spark, inbox, paths, True, max_files, rules, decoder)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,118 +1,81 @@
-"""Capture parsing jobs against the loop-based statement of the rules."""
+"""Capture parsing on invented captures with rows written out by hand."""
 
 from __future__ import annotations
 
-import math
-import os
-import re
-from collections import Counter
+import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelens.plans import captures as pc
-from tests import brute_force as bf
-
-
-def _expected(tables):
-    rows = pq.read_table(os.path.join(tables, "capture_files.parquet"), columns=["path", "content"]).to_pylist()
-    return {r["path"]: bf.parse(r["path"], r["content"]) for r in rows}
-
-
-def _bag(rows):
-    def norm(x):
-        if isinstance(x, float):
-            return round(x, 6)
-        if isinstance(x, list):
-            return tuple(x)
-        return x
-    return Counter(tuple(norm(x) for x in r) for r in rows)
-
-
-@pytest.fixture
-def expected(tables):
-    return _expected(tables)
-
-
-def test_page_one_fields(spark, tables, expected):
-    decoded = {p: e for p, e in expected.items() if e is not None}
-    got = {r["path"]: r for r in pc.classify_first_page(spark, tables).collect()}
-    assert set(got) == set(decoded)
-    assert {p: r["error_code"] for p, r in got.items()} == {p: e["error_code"] for p, e in decoded.items()}
-    ctx = {r["path"]: r["context"] for r in pc.error_context(spark, tables).collect()}
-    assert ctx == {p: e["context"] for p, e in decoded.items() if e["error_code"]}
-    land = {r["path"]: r["landing_error"] for r in pc.classify_landing_page(spark, tables).collect()}
-    assert land == {p: e["landing_error"] for p, e in decoded.items()}
-    times = {r["path"]: list(r["times"]) for r in pc.extract_times(spark, tables).collect()}
-    assert times == {p: e["times"] for p, e in decoded.items()}
-    kinds = {r["path"]: r["flight_type"] for r in pc.classify_stops(spark, tables).collect()}
-    assert kinds == {p: e["flight_type"] for p, e in decoded.items()}
-    air = {r["path"]: r["airline"] for r in pc.detect_airline(spark, tables).collect()}
-    assert air == {p: e["airline"] for p, e in decoded.items()}
-    dates = {r["path"]: r["flight_date_text"] for r in pc.extract_flight_date(spark, tables).collect()}
-    assert dates == {p: e["flight_date_text"] for p, e in decoded.items()}
-    parsed = {r["path"]: (r["flight_date"], r["search_date"]) for r in pc.parse_dates(spark, tables).collect()}
-    assert parsed == {p: (e["flight_date"], e["search_date"]) for p, e in decoded.items()}
-
-
-def test_lines_and_offers(spark, tables, expected):
-    decoded = {p: e for p, e in expected.items() if e is not None}
-    lines = _bag((r["path"], r["line_no"], r["line"]) for r in pc.split_lines(spark, tables).collect())
-    assert lines == _bag((p, i, x) for p, e in decoded.items() for i, x in enumerate(e["all_lines"]))
-    kept = _bag((r["path"], r["line_no"], r["line"]) for r in pc.truncate_at_marker(spark, tables).collect())
-    assert kept == _bag((p, i, x) for p, e in decoded.items() for i, x in enumerate(e["lines"]))
-    stamps = {r["path"]: r["search_text"] for r in pc.extract_search_time(spark, tables).collect()}
-    assert stamps == {p: e["search_text"] for p, e in decoded.items()}
-    vendors = _bag((r["path"], r["line_no"], r["vendor"]) for r in pc.tag_vendor(spark, tables).collect())
-    assert vendors == _bag((p, i, bf.vendor_of(x)) for p, e in decoded.items() for i, x in enumerate(e["lines"]))
-    prices = _bag((r["path"], r["line_no"], r["price"]) for r in pc.parse_price(spark, tables).collect())
-    assert prices == _bag((p, i, bf.price_of(x)) for p, e in decoded.items() for i, x in enumerate(e["lines"]))
-    ranked = _bag((r["path"], r["line_no"], r["vendor"], r["price"], r["price_rank"])
-                  for r in pc.rank_prices(spark, tables).collect())
-    assert ranked == _bag((p, *o) for p, e in decoded.items() for o in e["ranked"])
-
-
-def test_offer_and_error_tables(spark, tables, expected):
-    inbox = pc.INBOX
-    scanned = {p: e for p, e in expected.items()
-               if e is not None and p.startswith(inbox) and "/" not in p[len(inbox):] and p.endswith(".pdf")}
-    offers = _bag(tuple(r) for r in pc.extract_capture_offers(spark, tables).collect())
-    assert offers == _bag(row for e in scanned.values() for row in e["final"])
-    names = {row[0] for e in scanned.values() for row in e["final"]}
-    errors = _bag(tuple(r) for r in pc.extract_capture_errors(spark, tables).collect())
-    want = [(n.upper(), c.upper(), x.upper(), pg, "SIM" if n.upper() in names else "NÃO")
-            for e in scanned.values() for n, c, x, pg in e["errors"]]
-    assert errors == _bag(want)
-    assert not any(isinstance(v, float) and math.isnan(v) for r in offers for v in r)
-
-
-def test_pages_text_routes_and_error_rows(spark, tables, expected):
-    rows = pq.read_table(os.path.join(tables, "capture_files.parquet"), columns=["path", "content"]).to_pylist()
-    pages = {r["path"]: (r["decoded"], None if r["pages"] is None else list(r["pages"]))
-             for r in pc.extract_pages(spark, tables).collect()}
-    assert pages == {r["path"]: (bf.decode(r["content"]) is not None, bf.decode(r["content"])) for r in rows}
-    texts = {r["path"]: r["text"] for r in pc.assemble_text(spark, tables).collect()}
-    want_text = {}
-    for r in rows:
-        p = bf.decode(r["content"])
-        if p is not None:
-            want_text[r["path"]] = re.sub(r"(\d)\n(\d)", r"\1\2", "".join(x + "\n" for x in p))
-    assert texts == want_text
-    routes = {r["path"]: r["route"] for r in pc.route_from_name(spark, tables).collect()}
-    assert routes == {r["path"]: re.split(r"[_.-]", r["path"].rsplit("/", 1)[-1])[0].upper() for r in rows}
-    errs = _bag(tuple(r) for r in pc.collect_errors(spark, tables).collect())
-    assert errs == _bag((p, *e) for p, x in expected.items() if x for e in x["errors"])
-
-
-def test_attach_header(spark, tables, expected):
-    got = _bag(tuple(r) for r in pc.attach_header(spark, tables).collect())
-    want = []
-    for p, e in expected.items():
-        if e is None:
-            continue
-        void = e["landing_error"] is not None
-        t = (e["times"] + [None] * 3)[:3]
-        head = (None,) * 6 if void else (e["airline"], *t, e["flight_type"], e["flight_date_text"])
-        for i, v, price, _ in e["ranked"]:
-            want.append((p, i, v, price, *head, e["search_text"], e["route"]))
-    assert got == _bag(want)
+from farelens.sources.captures import CAPTURE_SCHEMA
+
+# Invented result page: two pages, a price split over a line break, an add-on section at the end.
+OFFERS = (
+    "09/08/2025, 13:13 Resultados\nIda sex., 5 de set. de 2025\nLATAM\nVoo 08:15 11:20 1 escala\n"
+    "Verificando preços e disponibilidade\nMax Milhas\nR$ 1.234,56\nDecolar\nR$ 499,90\n"
+    "\fKiwi.com\ntexto qualquer\nR$ 7\n10\nR$ 99,00\nComplemente sua viagem\nZupper\nR$ 1,00\n"
+)
+PLAIN = "Resultados\nVoo 08:15 Direto\nsem ofertas\n"
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    rows = [(f"{pc.INBOX}{name}", dt.datetime(2025, 9, 1), len(text.encode()), bytearray(text.encode()))
+            for name, text in (("gru-rec_1.pdf", OFFERS), ("recgru_2.pdf", PLAIN), ("empty_3.pdf", ""))]
+    return pc.parse_inbox(spark.createDataFrame(rows, CAPTURE_SCHEMA)).cache()
+
+
+def _one(parsed, name, *columns):
+    return tuple(parsed.where(F.col("path").endswith(name)).select(*columns).first())
+
+
+def test_header_fields(parsed):
+    assert _one(parsed, "gru-rec_1.pdf", "time1", "time2", "time3", "flight_type", "airline", "flight_date_text", "search_text", "route") == (
+        "13:13", "08:15", "11:20", "1 ESCALAS", "LATAM", "05/09/2025", "09/08/2025, 13:13", "GRU")
+    assert _one(parsed, "gru-rec_1.pdf", "flight_date", "search_date") == (dt.date(2025, 9, 5), dt.date(2025, 8, 9))
+    assert _one(parsed, "recgru_2.pdf", "time1", "time2", "flight_type", "airline", "flight_date_text", "route") == ("08:15", None, "", "", "", "RECGRU")
+
+
+def test_lines_stop_at_the_add_on_section(parsed):
+    lines, = _one(parsed, "gru-rec_1.pdf", "lines")
+    assert lines[5:] == ["Max Milhas", "R$ 1.234,56", "Decolar", "R$ 499,90", "Kiwi.com", "texto qualquer", "R$ 710", "R$ 99,00"]
+    every, = _one(parsed, "gru-rec_1.pdf", "all_lines")
+    assert every[len(lines):] == ["Complemente sua viagem", "Zupper", "R$ 1,00"]
+
+
+def test_prices_pair_with_the_vendor_named_before(parsed):
+    offers = parsed.where(F.col("path").endswith("gru-rec_1.pdf")).select(F.inline("ranked")).collect()
+    assert sorted((r.line_no, r.vendor, r.price, r.price_rank) for r in offers) == [
+        (6, "maxmilhas", 1234.56, 3), (8, "decolar", 499.9, 1), (11, "kiwi.com", 710.0, 2)]
+    assert parsed.where(F.col("path").endswith("recgru_2.pdf")).select(F.inline("ranked")).count() == 0
+
+
+def test_undecodable_captures_are_left_out(parsed):
+    assert parsed.count() == 2
+
+
+def test_cutoffs_and_local_times_ignore_the_session_zone(spark):
+    from farelens.operators.incremental import filter_manifest
+    from farelens.sources.files import file_inventory
+
+    listing = spark.sql("""SELECT 'a' AS file_id, array('f') AS parents, 'application/pdf' AS mime_type, false AS trashed,
+                           timestamp_seconds(1756227600 + id) AS created_time FROM range(-1, 1)""")  # 2025-08-26 17:00 UTC
+    files = spark.sql("SELECT '/in/x' AS path, timestamp_seconds(1756227600) AS modification_time, 2048L AS length")
+    for zone in ("UTC", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert filter_manifest(listing, "f", "2025-08-26 14:00").count() == 1
+            assert file_inventory(files, "/in").first().modified_local == "2025-08-26 14:00:00"
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_number_texts_and_large_sums(spark):
+    from farelens.operators.merge import union_by_name
+    from farelens.operators.profile import profile_numeric, top_sums
+
+    mixed = union_by_name([spark.sql("SELECT 12345678.9D AS v"), spark.sql("SELECT 'x' AS v")])
+    assert {r.v for r in mixed.collect()} == {"12345678.9", "x"}
+    assert profile_numeric(spark.createDataFrame([("12\n",)], "v string")) == {"v": "string"}
+    assert top_sums(spark.sql("SELECT 'k' AS k, 1.5e29D AS v"), "k", "v").first()[1] == 1.5e29

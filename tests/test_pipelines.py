@@ -13,6 +13,7 @@ from farelens.plans import inbox as ib
 from farelens.plans import tabular as tp
 from farelens.schemas import OFFER_COLUMNS
 from farelens.sources import history as hs
+from farelens.sources.captures import CAPTURE_SCHEMA
 from farelens.sources import tabular as tb
 from farelens.streaming import ingest as st
 
@@ -39,8 +40,8 @@ def test_cycle_rerun_adds_nothing_and_change_is_picked_up(spark, data_root, tmp_
     assert third.pending == 1
     history = store.read_offers(spark)
     assert history.count() == first.offers.count() + third.offers.count()
-    retry = ib.run_cycle(spark, touched, store, state.limit(0), run_id="2026-01-01_02-00-00")
-    assert retry.pending == 0
+    retry = ib.run_cycle(spark, touched, store, state, run_id="2026-01-01_02-00-00")
+    assert retry.pending == 1 and store.read_offers(spark).count() == first.offers.count() + third.offers.count()
     current = hs.read_current(store, spark)
     assert current.where(~F.upper("route").isin(list(hs.DEFAULT_RULES.published_routes))).count() == 0
     assert _bag(current) == _bag(hs.published_offers(store.read_offers(spark)))
@@ -180,3 +181,38 @@ def test_merge_snapshot_files_against_pandas(spark, tables):
     got = sorted((tuple(r) for r in tabular_jobs.merge_snapshot_files(spark, tables).collect()), key=lambda r: r[-1])
     assert len(got) == len(want)
     assert [tuple(norm(v) for v in r) for r in got] == want
+
+
+def _made_up_capture(name: str, content: bytes, year: int = 2025):
+    return (f"{pc.INBOX}{name}", dt.datetime(year, 9, 1), len(content), bytearray(content))
+
+
+def test_repeated_run_keeps_earlier_captures_and_quarantines_broken_ones(spark, tmp_path):
+    # Invented captures; the decoder stands for a PDF library and fails on one of them.
+    def decode(content: bytes) -> list[str]:
+        return content.decode().removeprefix("%PDF").split("\f")
+
+    page = ("%PDF09/08/2025, 13:13 Resultados\nIda sex., 5 de set. de 2025\nLATAM\nVoo 08:15 11:20 Direto\n"
+            "Verificando preços e disponibilidade\nMax Milhas\nR$ 499,90\n").encode()
+    first = [_made_up_capture("grurec_1.pdf", page), _made_up_capture("grurec_2.pdf", b"\xff\xfe")]
+    store = hs.HistoryStore(str(tmp_path / "store"))
+    run = lambda rows: ib.run_cycle(spark, spark.createDataFrame(rows, CAPTURE_SCHEMA), store, run_id="2026-01-01_00-00-00", decoder=decode)
+    assert [r.price for r in run(first).offers.collect()] == [499.9]
+    again = run([*first, _made_up_capture("grurec_3.pdf", page.replace(b"499,90", b"512,00"))])
+    assert sorted(r.price for r in again.offers.collect()) == [499.9, 512.0]
+    assert [(r.path, r.decode_error) for r in store.read_quarantine(spark).collect()] == [(f"{pc.INBOX}grurec_2.pdf", "UnicodeDecodeError")]
+
+
+def test_stream_reads_files_much_older_than_the_newest(spark, tmp_path):
+    # An invented capture, dated 2001, that arrives after a recent one.
+    page = ("09/08/2025, 13:13 Resultados\nIda sex., 5 de set. de 2025\nLATAM\nVoo 08:15 11:20 Direto\n"
+            "Verificando preços e disponibilidade\nMax Milhas\nR$ 499,90\n")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    paths = st.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    for name, year in (("grurec_1.pdf", 2025), ("grurec_2.pdf", 2001)):
+        (inbox / name).write_text(page)
+        stamp = dt.datetime(year, 9, 1).timestamp()
+        os.utime(inbox / name, (stamp, stamp))
+        st.ingest_once(spark, str(inbox), paths)
+    assert st.read_offers(spark, paths).count() == 2

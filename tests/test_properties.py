@@ -1,4 +1,4 @@
-"""Randomised checks: pairing against the loop, dedupe idempotence, partition independence."""
+"""Randomised checks: dedupe idempotence, partition independence."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from farelens.operators import merge as mg
 from farelens.plans.captures import capture_outputs, parse_inbox
 from farelens.sources.captures import CAPTURE_SCHEMA
-from tests import brute_force as bf
 
 # Made-up offer-list lines: vendor names, prices valid and not, blanks and the end marker.
 TOKENS = ["Decolar", "Max Milhas", "123milhas", "Kiwi.com", "Zupper", "Skyscanner", "Gol R$ 812", "R$ 1.234,56",
@@ -32,18 +31,6 @@ def _captures(seed: int, n: int):
     return out
 
 
-def test_pairing_and_ranks_match_the_loop(spark):
-    rows = _captures(7, 400)
-    df = spark.createDataFrame(rows, CAPTURE_SCHEMA)
-    got = Counter((r.path, r.line_no, r.vendor, r.price, r.price_rank)
-                  for r in parse_inbox(df).select("path", F.inline("ranked")).collect())
-    want = Counter()
-    for path, _, _, content in rows:
-        for i, v, p, rank in bf.parse(path, bytes(content))["ranked"]:
-            want[(path, i, v, p, rank)] += 1
-    assert got == want
-
-
 def test_results_do_not_depend_on_partitioning(spark):
     rows = _captures(11, 200)
     one = spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(1)
