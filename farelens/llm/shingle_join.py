@@ -31,7 +31,7 @@ from farelens.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 80  # in percent
 COUNTER_BITS = 22
-FREQUENT = 0.02  # of all documents
+FREQUENT = 0.005  # of all documents
 SALTS = 32
 
 
@@ -169,7 +169,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     measured, counts = _measure(documents)
-    frequent = max(1000, int(FREQUENT * measured.count())) + int(counts.mean())
+    frequent = max(200, int(FREQUENT * measured.count())) + int(counts.mean())
     shared = _candidates(documents, counts, frequent)
     sets = _sets_of(documents, shared.select("set_key").distinct())
 
