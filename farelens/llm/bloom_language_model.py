@@ -163,21 +163,22 @@ def build_filter(texts: DataFrame) -> CountFilter:
     return CountFilter(1 << start, whole.ravel())
 
 
-def _gains(codes: np.ndarray, bounds: np.ndarray, model: CountFilter, total: int, left_out: int) -> np.ndarray:
-    """What the pairs add to each text's log10 probability, for each of WEIGHTS.
-
-    ``left_out`` is 1 to count a pair as if its own occurrence had not been seen.
+def _gains(codes: np.ndarray, bounds: np.ndarray, model: CountFilter, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the pairs add to each text's log10 probability, for each of WEIGHTS: as
+    counted, and as if a pair's own occurrence had not been seen.
     """
     levels = model.levels(pair_codes(codes, bounds))
-    gain = np.zeros((len(codes), len(WEIGHTS)), np.float32) + np.log10(1 - WEIGHTS).astype(np.float32)
     hit = np.flatnonzero(levels)
-    before = np.where(np.isin(hit, bounds[:-1]), END, codes[np.maximum(hit - 1, 0)])
+    before = codes[np.maximum(hit - 1, 0)]
+    before[np.isin(hit, bounds[:-1])] = END
     # Low for the pair and high for its first word, so that the chances after a word stay within 1.
-    pair = np.maximum(model.least * 2.0 ** (levels[hit] - 1) - left_out, 0)
-    context = np.maximum(model.least * 2.0 ** model.levels(before) - 1, pair + left_out)
+    pair = model.least * 2.0 ** (levels[hit] - 1)
+    context = np.maximum(model.least * 2.0 ** model.levels(before) - 1, pair)
     alone = model.least * 2.0 ** np.maximum(model.levels(codes[hit]), 1) / total
-    gain[hit] = np.log10(1 - WEIGHTS + WEIGHTS * (pair / context / alone)[:, None])
-    return np.stack([sums_by(bounds, x) for x in gain.T.astype(np.float64)], 1)
+    cuts = np.searchsorted(hit, bounds)
+    missed = (np.diff(bounds) - np.diff(cuts))[:, None] * np.log10(1 - WEIGHTS)
+    gain = lambda count: missed + np.stack([sums_by(cuts, np.log10(1 - w + w * count / context / alone)) for w in WEIGHTS], 1)
+    return gain(pair), gain(pair - 1)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -213,10 +214,10 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                 rare, rare_times = zip(*(counted(codes[a:b][~known[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])))
                 edges = np.cumsum([0, *map(len, rare)])
                 lists = lambda parts, kind: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(parts).astype(kind)))
-                fair = _gains(codes, bounds, model, max(1, total), 1)
+                gains, fair = _gains(codes, bounds, model, max(1, total))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i)[start:stop] for i in (0, 1, 3)), pa.array(np.diff(bounds)), pa.array(sums_by(bounds, known)), pa.array(sums_by(bounds, value)),
-                     pa.array(list(_gains(codes, bounds, model, max(1, total), 0))), pa.array(list(fair)), lists(rare, np.int64), lists(rare_times, np.int32)],
+                     pa.array(list(gains)), pa.array(list(fair)), lists(rare, np.int64), lists(rare_times, np.int32)],
                     [x.split()[0] for x in schema.split(", ")])
 
     scored = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "held_out").mapInArrow(score, schema), "scores")
