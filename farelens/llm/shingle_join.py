@@ -4,8 +4,14 @@ Two sets with a Jaccard similarity of at least t share the k smallest of their
 common shingles within their first n - ceil(t n) + k ones, in any one order.  The
 order here is rare first.  A rare shingle in a document's prefix is an index
 entry by itself; shingles that a large share of all documents have are entered
-only as pairs, from a prefix that is longer by one.  Documents that share an entry
-are candidates, and every link is verified on the whole sets.
+only as pairs, from a prefix that is longer by one.  The pairs of a prefix grow with
+its square, so sets of PAIRED shingles or more enter frequent shingles singly.  As linked
+sets are of similar size, sets just below that do both, and no link is lost.
+
+Documents that share an entry are candidates.  Two exact bounds rule most of them
+out before their sets are read: how many shingles can still be common after
+the shared entry, and how many differ at least, by a parity sketch of the sets.
+Every link is verified on the whole sets.
 
 Groups of near copies share most entries.  Each entry therefore compares its
 documents with one of them first; only documents that this leaves in different
@@ -32,6 +38,7 @@ WORDS = 5
 SIMILARITY = 80  # in percent
 COUNTER_BITS = 22
 FREQUENT = 0.005  # of all documents
+PAIRED = 160  # shingles of a set
 SALTS = 32
 
 
@@ -55,26 +62,38 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64))[0].astype(np.int64))
 
 
+def parity_sketch(shingles: np.ndarray) -> tuple[int, int]:
+    """128 parities of the shingles, dealt out by hash.  Two sets differ in at least as many
+    shingles as their sketches do in bits."""
+    cells = np.bincount((mix(shingles) >> np.uint64(57)).astype(np.int64), minlength=128) & 1
+    return tuple(np.packbits(cells.astype(np.uint8)).view(np.int64).tolist())
+
+
 def prefix_length(n: int, k: int = 1) -> int:
     return min(n, n - -(-SIMILARITY * n // 100) + k)
 
 
-def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent: int) -> tuple[np.ndarray, int]:
-    """Entries of one set and how many of them, at the end, are pairs.
+def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Entries of one set, how many shingles two sets can share if an entry holds their first common
+    ones, and how many of the entries, at the end, are of frequent shingles.
 
     ``counts`` is a table of how many documents have a shingle (or more), by its top bits.
     """
+    n = len(shingles)
     known = counts[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
     order = np.argsort(known, kind="stable")
     shingles, known = shingles[order], known[order]
     rare = int(np.searchsorted(known, frequent, "right"))
-    single = shingles[:min(rare, prefix_length(len(shingles)))]
-    if len(shingles) == 1:
-        return shingles, 0
-    often = shingles[rare:prefix_length(len(shingles), 2)]
-    i, j = np.triu_indices(len(often), 1)
-    pairs = mix(mix(often[i]) + mix(often[j]))
-    return np.concatenate([single, pairs]), len(pairs)
+    prefix = prefix_length(n)
+    singly = prefix if n == 1 or 100 * n >= SIMILARITY * PAIRED else min(rare, prefix)
+    entries, left = [shingles[:singly]], [n - np.arange(singly)]
+    if 1 < n < PAIRED:
+        often = shingles[rare:prefix_length(n, 2)]
+        i, j = np.triu_indices(len(often), 1)
+        entries.append(mix(mix(often[i]) + mix(often[j])))
+        left.append(n - rare - j + 1)
+    entries = np.concatenate(entries)
+    return entries, np.concatenate(left), len(entries) - min(rare, singly)
 
 
 def _measure(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -115,23 +134,24 @@ def _candidates(documents: DataFrame, counts: np.ndarray, frequent: int) -> Data
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
                 if not sets:
                     continue
-                entries, pairs = zip(*(index_entries(x, shared.value, frequent) for x in sets.values()))
+                entries, left, often = zip(*(index_entries(x, shared.value, frequent) for x in sets.values()))
                 sizes = np.array([len(x) for x in entries])
                 repeat = lambda x: np.repeat(np.array(x), sizes)
-                hot = np.arange(sizes.sum()) >= np.repeat(np.cumsum(sizes) - np.array(pairs), sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).astype(np.int64)), pa.array(repeat(list(sets))), pa.array(repeat([len(x) for x in sets.values()]).astype(np.int32)), pa.array(hot)],
-                                                 ["entry", "set_key", "n", "hot"])
+                hot = np.arange(sizes.sum()) >= np.repeat(np.cumsum(sizes) - np.array(often), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(entries).astype(np.int64)), pa.array(repeat(list(sets))), pa.array(repeat([len(x) for x in sets.values()]).astype(np.int32)),
+                     pa.array(np.concatenate(left).astype(np.int32)), pa.array(hot)], ["entry", "set_key", "n", "left", "hot"])
 
-    entries = documents.select("text").mapInArrow(enter, "entry long, set_key long, n int, hot boolean")
-    # Only pairs of frequent shingles can gather a large share of all documents.
+    entries = documents.select("text").mapInArrow(enter, "entry long, set_key long, n int, left int, hot boolean")
+    # Only entries of frequent shingles can gather a large share of all documents.
     salt = F.when(F.col("hot"), F.pmod("set_key", F.lit(SALTS))).otherwise(0)
     block = Window.partitionBy("entry", "salt")
     held = entries.withColumn("salt", salt).withColumns({"pivot": F.min("set_key").over(block), "top": F.max("set_key").over(block), "n_pivot": F.min_by("n", "set_key").over(block)})
-    return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "pivot", "n_pivot").distinct(), "shared-entries")
+    return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "left", "pivot", "n_pivot").distinct(), "shared-entries")
 
 
 def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sets in ``keys``: ``set_key``, ``shingles``.  Half of each hash is enough to
+    """The sets in ``keys``: ``set_key``, ``shingles`` and both halves of their sketch.  Half of each hash is enough to
     compare two sets: two of n shingles differ in their overlap with a chance of n^2 / 2^32.
 
     A table of bits tells nearly all other documents apart where they are read.
@@ -145,9 +165,10 @@ def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
                 found = np.array(list(sets), np.int64)
                 found = found[may_hold.func(pd.Series(found)).to_numpy()].tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([(sets[k] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in found], pa.list_(pa.int32()))], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([(sets[k] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in found], pa.list_(pa.int32())),
+                                                  *(pa.array([parity_sketch(sets[k])[half] for k in found], pa.int64()) for half in (0, 1))], ["set_key", "shingles", "sketch", "sketch_2"])
 
-    found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<int>")
+    found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<int>, sketch long, sketch_2 long")
     return stored(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
 
 
@@ -180,12 +201,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = stored(_linked(first.distinct(), sets), "links")
     groups = connected_components(links)
 
-    placed = shared.join(groups, shared["set_key"] == groups["node"], "left").select("entry", "set_key", "n", F.coalesce("component", "set_key").alias("component"))
+    placed = shared.join(groups, shared["set_key"] == groups["node"], "left").select("entry", "set_key", "n", "left", F.coalesce("component", "set_key").alias("component"))
     split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    open_entries = stored(placed.join(split, "entry", "left_semi"), "open-entries")
-    other = open_entries.select("entry", F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    second = (open_entries.join(other, "entry").where((F.col("component") < F.col("component_b")) & sizes_fit("n_b"))
-              .select(F.col("set_key").alias("a"), "b").distinct())
+    open_entries = stored(placed.join(split, "entry", "left_semi").join(sets.drop("shingles"), "set_key"), "open-entries")
+    a, b = open_entries.alias("a"), open_entries.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    differ = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) + F.bit_count(F.col("a.sketch_2").bitwiseXOR(F.col("b.sketch_2")))
+    may_link = ((100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * both) & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * both)
+    second = (a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
+              .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
     groups = connected_components(links.union(_linked(second, sets)))
 
     members = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
