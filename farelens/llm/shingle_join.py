@@ -14,8 +14,8 @@ the shared entry, and how many differ at least, by a parity sketch of the sets.
 Every link is verified on the whole sets.
 
 Groups of near copies share most entries.  Each entry therefore compares its
-documents with one of them first; only documents that this leaves in different
-components are compared with each other.
+documents with one of them first, then with a few others; only documents that this
+leaves in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.arrays import LOWER, SpanHash, distinct, joined, mix, slices, texts_of, word_spans
@@ -40,6 +40,8 @@ COUNTER_BITS = 22
 FREQUENT = 0.005  # of all documents
 PAIRED = 160  # shingles of a set
 SALTS = 32
+PIVOTS = 8  # of an entry, for the second comparison
+SKETCH = ["parity_1", "parity_2", "parity_3", "parity_4"]
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -62,11 +64,12 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64))[0].astype(np.int64))
 
 
-def parity_sketch(shingles: np.ndarray) -> tuple[int, int]:
-    """128 parities of the shingles, dealt out by hash.  Two sets differ in at least as many
-    shingles as their sketches do in bits."""
-    cells = np.bincount((mix(shingles) >> np.uint64(57)).astype(np.int64), minlength=128) & 1
-    return tuple(np.packbits(cells.astype(np.uint8)).view(np.int64).tolist())
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the shingles, dealt out by hash, as one 64-bit number for each column of SKETCH.
+    Two sets differ in at least as many shingles as their sketches do in bits."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def prefix_length(n: int, k: int = 1) -> int:
@@ -97,7 +100,7 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent: int) -> tu
 
 
 def _measure(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id``, ``n_shingles`` and ``set_key`` of all documents, and the table of shingle counts."""
+    """``doc_id``, ``n_shingles``, ``set_key``, ``text_hash`` and sketch of all documents, and the table of shingle counts."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,16 +113,18 @@ def _measure(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 sets = list(shingle_sets(texts[start:stop]))
                 cells = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
                 counts += np.bincount(cells.astype(np.int64), minlength=len(counts)).astype(np.uint32)
-                n = len(sets)
+                sketches = np.array([parity_sketch(x) for x in sets])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
-                     pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["doc_id", "n_shingles", "set_key", "block", "cells"])
+                    [batch.column(0)[start:stop], pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()), batch.column(2)[start:stop],
+                     *(pa.array(x) for x in sketches.T), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         if arrow is not None:
             blocks = blocks_of(counts)
-            n = len(blocks)
-            yield pa.RecordBatch.from_arrays([pa.nulls(n, arrow), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), *blocks.columns], ["doc_id", "n_shingles", "set_key", "block", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(blocks), arrow), *(pa.nulls(len(blocks), pa.int64()) for _ in names[1:-2]), *blocks.columns], names)
 
-    measured = stored(documents.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_key long, block int, cells binary"), "shingle-sets")
+    names = ["doc_id", "n_shingles", "set_key", "text_hash", *SKETCH, "block", "cells"]
+    longs = ", ".join(f"{x} long" for x in names[1:-2])
+    hashed = documents.select("doc_id", "text", F.xxhash64("text"))
+    measured = stored(hashed.mapInArrow(measure, f"doc_id {kind}, {longs}, block int, cells binary"), "shingle-sets")
     return measured.where("block is null").drop("block", "cells"), merged_table(measured.where("block is not null").select("block", "cells"), COUNTER_BITS, np.uint32)
 
 
@@ -150,35 +155,50 @@ def _candidates(documents: DataFrame, counts: np.ndarray, frequent: int) -> Data
     return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "left", "pivot", "n_pivot").distinct(), "shared-entries")
 
 
-def _sets_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sets in ``keys``: ``set_key``, ``shingles`` and both halves of their sketch.  Half of each hash is enough to
+def _sets_of(documents: DataFrame, measured: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sets in ``keys``: ``set_key``, ``shingles``.  Half of each hash is enough to
     compare two sets: two of n shingles differ in their overlap with a chance of n^2 / 2^32.
 
-    A table of bits tells nearly all other documents apart where they are read.
+    A table of bits tells nearly all other texts apart before they are split into words.
     """
-    may_hold = membership(keys)
+    may_hold = membership(measured.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_hash").alias("text_hash")).select("text_hash"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch.column(0))
+            texts = texts_of(batch.column(0).filter(pa.array(may_hold.func(batch.column(1).to_pandas()))))
             for start, stop in slices(texts):
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
-                found = np.array(list(sets), np.int64)
-                found = found[may_hold.func(pd.Series(found)).to_numpy()].tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([(sets[k] >> np.uint64(32)).astype(np.uint32).view(np.int32) for k in found], pa.list_(pa.int32())),
-                                                  *(pa.array([parity_sketch(sets[k])[half] for k in found], pa.int64()) for half in (0, 1))], ["set_key", "shingles", "sketch", "sketch_2"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets.values()], pa.list_(pa.int32()))], ["set_key", "shingles"])
 
-    found = documents.select("text").mapInArrow(collect, "set_key long, shingles array<int>, sketch long, sketch_2 long")
+    found = documents.select("text", F.xxhash64("text")).mapInArrow(collect, "set_key long, shingles array<int>")
     return stored(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _may_link(n: Column, m: Column, ours: list[Column], theirs: list[Column]) -> Column:
+    """Whether sets of n and m shingles can be similar enough by their sketches."""
+    differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(ours, theirs)), F.lit(0))
+    return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (n + m)
+
+
+def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
+    known = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "n_shingles", *SKETCH)
+    side = lambda x: known.select(F.col("set_key").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *SKETCH)))
+    sketches = lambda x: [F.col(f"{c}_{x}") for c in SKETCH]
+    pairs = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_may_link(F.col("n_shingles_a"), F.col("n_shingles_b"), sketches("a"), sketches("b"))).select("a", "b"), "pairs")
+    sets = _sets_of(documents, measured, pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct())
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    return stored(pairs.join(left, "a").join(right, "b")
+                  .where(100 * common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+
+
+def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of entries whose sets are in different components so far."""
+    placed = shared.join(groups, shared["set_key"] == groups["node"], "left").select("entry", "set_key", "n", "left", F.coalesce("component", "set_key").alias("component"))
+    split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
+    return stored(placed.join(split, "entry", "left_semi"), "open-entries")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -192,25 +212,26 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     measured, counts = _measure(documents)
     frequent = max(200, int(FREQUENT * measured.count())) + int(counts.mean())
     shared = _candidates(documents, counts, frequent)
-    sets = _sets_of(documents, shared.select("set_key").distinct())
 
-    sizes_fit = lambda other: F.least("n", other) * 100 >= SIMILARITY * F.greatest("n", other)
-    first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit("n_pivot")).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
+    sizes_fit = F.least("n", "n_pivot") * 100 >= SIMILARITY * F.greatest("n", "n_pivot")
+    first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     heads = shared.groupBy("entry").agg(F.min("pivot").alias("b"), F.max("pivot").alias("top")).where("b != top").drop("top")
     first = first.union(shared.where("set_key = pivot").join(heads, "entry").where("pivot != b").select(F.col("pivot").alias("a"), "b"))
-    links = stored(_linked(first.distinct(), sets), "links")
-    groups = connected_components(links)
-
-    placed = shared.join(groups, shared["set_key"] == groups["node"], "left").select("entry", "set_key", "n", "left", F.coalesce("component", "set_key").alias("component"))
-    split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("entry")
-    open_entries = stored(placed.join(split, "entry", "left_semi").join(sets.drop("shingles"), "set_key"), "open-entries")
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    differ = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) + F.bit_count(F.col("a.sketch_2").bitwiseXOR(F.col("b.sketch_2")))
-    may_link = ((100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * both) & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * both)
-    second = (a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
-              .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct())
-    groups = connected_components(links.union(_linked(second, sets)))
+    links = _linked(documents, measured, first)
+
+    in_reach = (100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
+    pair = F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")
+    rows = _open_entries(shared, connected_components(links))
+    row = F.struct("set_key", "n", "left", "component")
+    others = rows.groupBy("entry").agg(F.array_distinct(F.array(*(F.min_by(row, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)))).alias("others")).select("entry", F.inline("others"))
+    second = rows.alias("a").join(others.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component")) & in_reach)
+    links = links.union(_linked(documents, measured, second.select(*pair)))
+
+    sketches = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", *SKETCH)
+    rows = stored(_open_entries(shared, connected_components(links)).join(sketches, "set_key"), "open-entries")
+    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), *([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab"))
+    rest = rows.alias("a").join(rows.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
+    groups = connected_components(links.union(_linked(documents, measured, rest.select(*pair))))
 
     members = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     placed = members.join(groups, members["set_key"] == groups["node"], "left").select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
