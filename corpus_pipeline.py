@@ -49,8 +49,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining texts as training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    """The remaining texts as training sequences, with their token ids."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS), keep_ids=True)
 
 
 STAGES = [
