@@ -266,4 +266,4 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Segmentation of the whole ``documents`` table."""
-    return encode_documents(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL), keep_ids=False)
+    return encode_documents(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
