@@ -5,7 +5,7 @@ all grades share the weights w of sparse text features and differ by ordered
 thresholds only.  Features are a document's shares of words and of the first
 four and five letters of words, which also catch unseen forms of a stem, hashed
 into a fixed table.  The weights, at most ``2^FEATURE_BITS`` numbers, are fitted
-on a bounded sample of labelled documents and applied to every whole text.
+on the whole texts of a bounded sample of labelled documents and applied to every text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +25,6 @@ from farelens.sources.tables import read_table
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 20_000
 STEMS = (4, 5)
 LEAST_ROWS = 8
 
@@ -120,7 +120,7 @@ def fit_severity(row: np.ndarray, code: np.ndarray, value: np.ndarray, grades: n
 
 
 def learn_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> Severity:
-    """Fit on at most ``sample`` labelled documents, each cut to SAMPLE_CHARS.
+    """Fit on the whole texts of at most ``sample`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are ignored, a document
     with several labels is toxic if one says so).  The sample is picked by a hash of the
@@ -128,19 +128,33 @@ def learn_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = texts_of(batch.column(3))
+            for start, stop in slices(texts):
+                row, code, value = sparse_rows(texts[start:stop])
+                edges = pa.array(np.searchsorted(row, np.arange(stop - start + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([*(batch.column(i)[start:stop] for i in range(3)), *(pa.ListArray.from_arrays(edges, pa.array(x)) for x in (code, value))],
+                                                 ["doc_id", "toxic", "pick", "codes", "shares"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
         if parts:
             table = pa.Table.from_batches(parts).combine_chunks()
-            matrix = sparse_rows(texts_of(table.column(0).combine_chunks()))
-            model = fit_severity(*matrix, severity_grades(*matrix, table.column(1).to_numpy() > 0))
+            codes, shares = (table[x].combine_chunks() for x in ("codes", "shares"))
+            row = np.repeat(np.arange(len(table)), pc.list_value_length(codes).to_numpy(zero_copy_only=False))
+            matrix = row, codes.flatten().to_numpy(), shares.flatten().to_numpy()
+            model = fit_severity(*matrix, severity_grades(*matrix, table["toxic"].to_numpy() > 0))
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (model.weights, model.thresholds)], ["weights", "thresholds"])
 
+    # Texts become features where they are read.  Of rows with one id, the text with the lowest hash counts.
+    encoded = (rows.select("doc_id", "toxic", F.xxhash64("text").alias("pick"), "text")
+               .mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, toxic {rows.schema['toxic'].dataType.simpleString()}, pick long, codes array<int>, shares array<float>")
+               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min(F.struct("pick", "codes", "shares")).alias("x")))
     # One task fits the model, whose data are bounded; the driver only gets the weights.
-    fitted = rows.select("text", "toxic").repartition(1).mapInArrow(fit, "weights binary, thresholds binary").first()
+    fitted = encoded.select("toxic", "x.codes", "x.shares").repartition(1).mapInArrow(fit, "weights binary, thresholds binary").first()
     if fitted is None:
         return Severity(np.zeros(1 << FEATURE_BITS, np.float32), np.array([500.0]))
     return Severity(np.frombuffer(fitted.weights, np.float32), np.frombuffer(fitted.thresholds))
