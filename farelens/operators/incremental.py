@@ -15,6 +15,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.operators.merge import POSITION, number_rows
 from farelens.sources.captures import with_signature
 
 RESERVED_NAME_CHARS = r'[\\/:*?"<>|]+'
@@ -86,6 +87,22 @@ def upsert_signatures(state: DataFrame, processed: DataFrame) -> DataFrame:
     return state.select("path", "signature").join(batch.select("path"), "path", "left_anti").unionByName(batch)
 
 
+def latest_signatures(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each path's signature from its latest run; both tables have ``path``, ``signature`` and ``run_id``."""
+    rows = state.select("path", "signature", "run_id").unionByName(changes.select("path", "signature", "run_id"))
+    return rows.groupBy("path").agg(F.max_by("signature", "run_id").alias("signature"))
+
+
+def path_ranges(pending: DataFrame, n: int) -> list[tuple[str, str]]:
+    """The first and last path of each batch of ``n`` pending files in path order.
+
+    Sorted by ranges on the executors; the driver gets one row per batch.
+    """
+    placed = number_rows(pending.select("path"), [F.asc("path")])
+    ends = placed.groupBy(F.floor(F.col(POSITION) / n).alias("batch")).agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    return [(r["first"], r["last"]) for r in ends.orderBy("batch").collect()]
+
+
 def mirror_plan(remote: DataFrame, local: DataFrame, folder: str,
                 extensions: Sequence[str] = (".parquet", ".csv", ".pdf")) -> DataFrame:
     """Remote blobs under ``folder/`` with a wanted extension (any case) that

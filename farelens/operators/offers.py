@@ -54,7 +54,7 @@ def header_fields(void: Column) -> dict[str, Column]:
     return {name: F.when(~void, F.col(name)) for name in HEADER_FIELDS}
 
 
-def _capture_columns(df: DataFrame) -> dict[str, Column]:
+def _capture_columns() -> dict[str, Column]:
     """The capture-level columns of the offers table (void header nulled)."""
     void = F.col("landing_error").isNotNull()
     header = header_fields(void)
@@ -100,7 +100,7 @@ def offer_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     a filter on capture columns: a filter there would be pushed below the
     generator and re-evaluate the whole parse for every predicate.
     """
-    cap = _capture_columns(df)
+    cap = _capture_columns()
     kept = F.when(_header_ok(cap), F.filter(F.col("ranked"), _offer_ok(rules)))
     rows = (df.select(*[c.alias(n) for n, c in cap.items()], F.inline_outer(kept))
             .where(F.col("line_no").isNotNull())
@@ -108,9 +108,15 @@ def offer_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return uppercase_strings(rows)
 
 
+def publishable_count(rules: Rules = DEFAULT_RULES) -> Column:
+    """How many rows :func:`offer_rows` keeps of a parsed capture."""
+    cap = _capture_columns()
+    return F.when(_header_ok(cap), F.size(F.filter(F.col("ranked"), _offer_ok(rules)))).otherwise(0)
+
+
 def flag_publishable(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``has_offers``: whether :func:`offer_rows` keeps any row of the capture."""
-    cap = _capture_columns(df)
+    cap = _capture_columns()
     return df.withColumn("has_offers", _header_ok(cap) & F.exists(F.col("ranked"), _offer_ok(rules)))
 
 

@@ -22,7 +22,8 @@ from farelens.operators import offers as of
 from farelens.rules import DEFAULT_RULES, Rules
 from farelens.schemas import ERROR_COLUMNS
 from farelens.sources import captures as cs
-from farelens.sources.tables import read_table
+from farelens.sources import history as hs
+from farelens.sources.tables import table_path
 
 INBOX = "file:/srv/fares/inbox/"
 # Columns of a parsed capture that the offer and error tables need; jobs that
@@ -31,22 +32,12 @@ OUTPUT_COLUMNS = ("file_name", "landing_error", "airline", "time1", "time2", "ti
                   "flight_date_text", "flight_date", "search_date", "route", "ranked", "has_offers", "errors")
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Hash-partition a capture scan by path when it has fewer partitions than
-    the cluster has cores (an unsplittable file or row group); a scan that is
-    already wide is left as it is, so large inputs are never reshuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "path")
-    return files
-
-
 def parse_inbox(files: DataFrame, rules: Rules = DEFAULT_RULES, decoder: Callable | None = None,
                 keep_undecoded: bool = False) -> DataFrame:
     """Decode and parse captures: one row per decoded capture with its header,
     lines, tagged lines, ranked offers, publishable offers and error rows.
     With ``keep_undecoded``, the others stay too, told by ``decode_error``."""
-    decoded = cs.extract_pages(spread(files), decoder)
+    decoded = cs.extract_pages(files, decoder)
     if not keep_undecoded:
         decoded = decoded.where(F.col("decoded"))
     return (ex.parse_captures(decoded, rules)
@@ -86,8 +77,17 @@ def keep_rows(df: DataFrame, condition, columns: list[str]) -> DataFrame:
             .where(F.col("_keep").isNotNull()).select(*columns))
 
 
+def with_outcome(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add what came of each capture: ``outcome``, ``reason`` (why it could not be decoded), and how many pages, offers and errors it has."""
+    failed = F.col("decode_error").isNotNull()
+    count = lambda n: F.when(failed, F.lit(0)).otherwise(n).cast("long")
+    return parsed.withColumns({
+        "outcome": F.when(failed, F.lit(hs.QUARANTINED)).otherwise(F.lit(hs.PROCESSED)), "reason": F.col("decode_error"),
+        "n_pages": F.size("pages").cast("long"), "n_offers": count(of.publishable_count(rules)), "n_errors": count(F.size("errors"))})
+
+
 def _captures(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "capture_files")
+    return cs.read_capture_table(spark, table_path(tables, "capture_files"))
 
 
 def _parsed(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

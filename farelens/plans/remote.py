@@ -15,7 +15,8 @@ from farelens.plans import inbox
 from farelens.schemas import SEEN_IDS_SCHEMA
 from farelens.session import work_dir
 from farelens.sources import history as hs
-from farelens.sources.tables import read_or_empty, read_table
+from farelens.sources.captures import read_capture_table
+from farelens.sources.tables import read_or_empty, read_table, table_path
 
 WATCHED_FOLDER = "0AfaresInboxMainFolderQx7"
 CUTOFF = "2025-08-26 14:00:00"
@@ -135,7 +136,7 @@ def run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row for a pull and a cycle: files found and new, offers and errors added."""
     pulled = pull(spark, _listing(spark, tables), _seen(spark, tables), work_dir(spark, "pull"))
     store = hs.HistoryStore(work_dir(spark, "cycle"))
-    cycle = inbox.run_cycle(spark, read_table(spark, tables, "capture_files"), store,
+    cycle = inbox.run_cycle(spark, read_capture_table(spark, table_path(tables, "capture_files")), store,
                             read_table(spark, tables, "capture_signatures"), run_id="2026-02-01_09-00-00")
     counts = (pulled.found, pulled.new, cycle.offers.count(), cycle.errors.count())
     return spark.createDataFrame([counts], "files_found bigint, files_new bigint, offers_new bigint, errors_new bigint")

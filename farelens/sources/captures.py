@@ -9,7 +9,9 @@ bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +27,48 @@ CAPTURE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# Why a capture could not be decoded; longer messages of decoders are cut.
+EMPTY = "empty file"
+REASON_CHARS = 300
+
 
 def read_capture_folder(spark: SparkSession, folder: str, glob: str = "*.pdf",
                         recursive: bool = False) -> DataFrame:
-    """List the files of ``folder`` matching ``glob`` as a capture table.
+    """List the files of ``folder`` matching ``glob`` as a capture table, empty ones included.
 
     Not recursive unless asked; the glob is case-sensitive.  Like every Spark
     file listing, names starting with '_' or '.' are skipped.
     """
+    files = _listing(spark, folder, glob, recursive)
+    return files.withColumnRenamed("modificationTime", "modification_time").union(empty_captures(spark, folder, glob, recursive))
+
+
+def _listing(spark: SparkSession, folder: str, glob: str, recursive: bool) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
+    return (reader.option("recursiveFileLookup", "true") if recursive else reader).load(folder)
+
+
+def empty_captures(spark: SparkSession, folder: str, glob: str = "*.pdf", recursive: bool = False) -> DataFrame:
+    """The files of ``folder`` without any bytes, as a capture table.
+
+    Spark's file sources list such files but give no row for them, so they are those of the listing that lack one.
+    """
+    files = _listing(spark, folder, glob, recursive)
+    plain = lambda path: re.sub("^file:/+", "file:/", path)
+    names = spark.createDataFrame([(plain(unquote(x)),) for x in files.inputFiles()], "path string")
+    empty = names.join(files.select("path"), "path", "left_anti").collect()
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    times = [(r.path, (at := jvm.org.apache.hadoop.fs.Path(r.path)).getFileSystem(conf).getFileStatus(at).getModificationTime()) for r in empty]
+    found = spark.createDataFrame(times, "path string, time bigint")
+    return found.select("path", F.timestamp_millis("time").alias("modification_time"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
+
+
+def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet capture table.  If it has fewer files than the cluster has cores, its rows
+    are dealt out by path, as a file may be a single row group that one task would parse alone."""
+    files = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "path") if len(files.inputFiles()) < cores else files
 
 
 def scan_captures(files: DataFrame, folder: str, suffix: str = ".pdf") -> DataFrame:
@@ -74,16 +106,12 @@ def python_decoder(decode: Callable[[bytes], list[str]]):
         pages, errors = [], []
         for blob in content:
             try:
-                got = list(decode(bytes(blob))) if blob is not None and len(blob) else None
-                if not got:
-                    pages.append(None)
-                    errors.append("no pages")
-                else:
-                    pages.append([p or "" for p in got])
-                    errors.append(None)
+                got = [p or "" for p in decode(bytes(blob))] if blob else None
+                pages.append(got or None)
+                errors.append(None if got else "no pages" if blob else EMPTY)
             except Exception as exc:  # a broken file is quarantined, not fatal
                 pages.append(None)
-                errors.append(type(exc).__name__)
+                errors.append(f"{type(exc).__name__}: {exc}"[:REASON_CHARS])
         return pd.DataFrame({"pages": pages, "decode_error": errors})
 
     # An optimiser may evaluate a deterministic function again for every filter on its result.
@@ -107,7 +135,7 @@ def extract_pages(files: DataFrame, decoder: Callable | None = None) -> DataFram
                 .withColumn("decoded", F.col("pages").isNotNull())
                 .drop("_decoded"))
     text = F.col("content").cast("string")
-    error = (F.when(F.col("content").isNull() | (F.length("content") == 0), F.lit("empty"))
+    error = (F.when(F.col("content").isNull() | (F.length("content") == 0), F.lit(EMPTY))
              .when(~F.is_valid_utf8(text), F.lit("invalid utf-8")))
     return (out.withColumn("decode_error", error)
             .withColumn("decoded", F.col("decode_error").isNull())

@@ -142,7 +142,7 @@ def test_python_decoder_matches_native_decoding(spark, data_root):
     plugged, _ = pc.capture_outputs(pc.parse_inbox(files, decoder=decode))
     assert _bag(native) == _bag(plugged)
     bad = pc.cs.extract_pages(files, decode).where("NOT decoded").select("decode_error").distinct().collect()
-    assert {r.decode_error for r in bad} <= {"UnicodeDecodeError", "no pages"}
+    assert all(r.decode_error == "empty file" or r.decode_error.startswith("UnicodeDecodeError") for r in bad)
 
 
 def test_second_pull_with_new_state_lands_nothing(spark, data_root, tmp_path):
@@ -200,7 +200,8 @@ def test_repeated_run_keeps_earlier_captures_and_quarantines_broken_ones(spark,
     assert [r.price for r in run(first).offers.collect()] == [499.9]
     again = run([*first, _made_up_capture("grurec_3.pdf", page.replace(b"499,90", b"512,00"))])
     assert sorted(r.price for r in again.offers.collect()) == [499.9, 512.0]
-    assert [(r.path, r.decode_error) for r in store.read_quarantine(spark).collect()] == [(f"{pc.INBOX}grurec_2.pdf", "UnicodeDecodeError")]
+    broken, = store.read_quarantine(spark).collect()
+    assert broken.path == f"{pc.INBOX}grurec_2.pdf" and broken.reason.startswith("UnicodeDecodeError")
 
 
 def test_stream_reads_files_much_older_than_the_newest(spark, tmp_path):
