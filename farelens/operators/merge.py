@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,69 +14,65 @@ from farelens.session import checkpoint_root
 POSITION = "position"
 
 
-def _number_type(t: T.DataType) -> bool:
-    return isinstance(t, T.NumericType)
+def plain_number(number: Column) -> Column:
+    """A double as the shortest text that reads back the same, never with an exponent: 0.00001, 25000000.0."""
+    text = number.cast("double").cast("string")
+    sign, digits, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in (1, 2, 4))
+    digits = F.concat(digits, F.regexp_replace(F.regexp_extract(text, r"\.(\d+)E", 1), "0+$", ""))
+    power = power.try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def to_text(col: Column, dtype: T.DataType) -> Column:
     """Text form used when a column's types conflict: dates as yyyy-MM-dd,
     integers as plain digits, doubles with at least one fractional digit and
-    without an exponent (below 1e28)."""
-    if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        text = col.cast("double").cast("string")
-        plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
-        return F.when(text.contains("E") & (F.abs(col) >= 1), F.coalesce(plain, text)).otherwise(text)
-    return col.cast("string")
-
-
-def merged_schema(dfs: Sequence[DataFrame]) -> list[tuple[str, T.DataType]]:
-    """Columns in first-seen order with one type each: the common type, double
-    when all types are numbers, otherwise string."""
-    order: list[str] = []
-    types: dict[str, list[T.DataType]] = {}
-    for df in dfs:
-        for f in df.schema.fields:
-            if f.name not in types:
-                order.append(f.name)
-                types[f.name] = []
-            if f.dataType not in types[f.name]:
-                types[f.name].append(f.dataType)
-    out = []
-    for name in order:
-        ts = [t for t in types[name] if not isinstance(t, T.NullType)]
-        if not ts:
-            out.append((name, T.StringType()))
-        elif len(ts) == 1:
-            out.append((name, ts[0]))
-        elif all(_number_type(t) for t in ts):
-            out.append((name, T.DoubleType()))
-        else:
-            out.append((name, T.StringType()))
-    return out
+    without an exponent."""
+    return plain_number(col) if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)) else col.cast("string")
+
+
+def output_names(dfs: Sequence[DataFrame]) -> dict[str, str]:
+    """Each column name, in first-seen order, and its name in a union.
+
+    Spark does not tell names apart by case, so one that differs from an earlier name in
+    case only gets a number: a union of tables with 'TRECHO' and 'Trecho' has 'TRECHO' and 'Trecho_2'.
+    """
+    names: dict[str, str] = {}
+    for name in (c for df in dfs for c in df.columns):
+        taken, number, new = {x.lower() for x in names.values()}, 1, name
+        while name not in names and new.lower() in taken:
+            number += 1
+            new = f"{name}_{number}"
+        names.setdefault(name, new)
+    return names
+
+
+def merged_type(types: Sequence[T.DataType]) -> T.DataType:
+    """One type for a column: the common one, double when all are numbers, otherwise string."""
+    known = [t for t in types if not isinstance(t, T.NullType)]
+    if len(set(known)) == 1:
+        return known[0]
+    return T.DoubleType() if known and all(isinstance(t, T.NumericType) for t in known) else T.StringType()
 
 
 def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Bag union over all column names, missing columns null, conflicting
-    types widened (numbers to double, anything else to string)."""
-    schema = merged_schema(dfs)
+    """Bag union over all column names (see :func:`output_names`), missing columns null,
+    conflicting types widened (numbers to double, anything else to string)."""
+    have = [{f.name: f.dataType for f in df.schema.fields} for df in dfs]
     parts = []
-    for df in dfs:
-        have = {f.name: f.dataType for f in df.schema.fields}
-        cols = []
-        for name, target in schema:
-            if name not in have:
-                cols.append(F.lit(None).cast(target).alias(name))
-            elif have[name] == target:
-                cols.append(F.col(name))
-            elif isinstance(target, T.StringType):
-                cols.append(to_text(F.col(name), have[name]).alias(name))
-            else:
-                cols.append(F.col(name).cast(target).alias(name))
-        parts.append(df.select(*cols))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for df, own in zip(dfs, have):
+        columns = []
+        for name, new in output_names(dfs).items():
+            target = merged_type([types[name] for types in have if name in types])
+            column = F.col(f"`{name}`") if name in own else F.lit(None)
+            if name in own and own[name] != target:
+                column = to_text(column, own[name]) if isinstance(target, T.StringType) else column
+            columns.append(column.cast(target).alias(new))
+        parts.append(df.select(*columns))
+    return functools.reduce(DataFrame.union, parts)
 
 
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

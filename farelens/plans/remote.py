@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.operators import incremental as inc
 from farelens.plans import inbox
@@ -34,11 +36,15 @@ class PullResult:
 
 
 def read_seen_ids(spark: SparkSession, path: str) -> DataFrame:
-    """The fetch state; a missing or unreadable state reads as empty."""
+    """The fetch state; a missing or damaged state reads as empty, so that everything is fetched again."""
+    seen = read_or_empty(spark, path, SEEN_IDS_SCHEMA)
     try:
-        return read_or_empty(spark, path, SEEN_IDS_SCHEMA)
-    except Exception:
+        seen.agg(F.max("file_id")).collect()  # reads every file, so damage shows here
+    except Py4JJavaError as exc:
+        if "CANNOT_READ_FILE_FOOTER" not in str(exc.java_exception) and "FAILED_READ_FILE" not in str(exc.java_exception):
+            raise
         return spark.createDataFrame([], SEEN_IDS_SCHEMA)
+    return seen
 
 
 def pull(spark: SparkSession, listing: DataFrame, seen: DataFrame, out: str, folder: str = WATCHED_FOLDER,
