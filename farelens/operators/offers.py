@@ -108,6 +108,18 @@ def offer_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return uppercase_strings(rows)
 
 
+def missing_fields(rules: Rules = DEFAULT_RULES) -> Column:
+    """For each ranked offer of a parsed capture, its empty columns as bits (the first column is bit 0), before
+    incomplete rows are dropped; the search site's own offers are left out."""
+    cap, types = _capture_columns(), {f.name: f.dataType for f in OFFER_SCHEMA.fields}
+    bit = lambda name, value: F.when(is_filled(value, types[name]), F.lit(0)).otherwise(F.lit(1 << OFFER_COLUMNS.index(name)))
+    shared = sum((bit(name, value) for name, value in cap.items()), F.lit(0))
+    excluded = [v.lower() for v in rules.excluded_vendors]
+    kept = F.filter("ranked", lambda o: ~F.lower(o["vendor"]).isin(excluded))
+    own = F.transform(kept, lambda o: sum((bit(name, o[name]) for name in ("vendor", "price", "price_rank")), F.lit(0)))
+    return F.transform(F.arrays_zip(own.alias("own"), F.array_repeat(shared, F.size(own)).alias("shared")), lambda x: x["own"] + x["shared"])
+
+
 def publishable_count(rules: Rules = DEFAULT_RULES) -> Column:
     """How many rows :func:`offer_rows` keeps of a parsed capture."""
     cap = _capture_columns()
