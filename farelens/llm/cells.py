@@ -1,7 +1,7 @@
 """Counter tables of fixed size that Spark tasks fill and that broadcast well.
 
 A table has ``2^bits`` counters.  Tasks count into their own copy and send it in
-blocks; blocks are added up where they meet, one at a time, so neither a task
+compressed blocks; blocks are added up where they meet, one at a time, so neither a task
 nor the driver ever holds more than a few tables, however many tasks there are.
 """
 
@@ -22,24 +22,32 @@ def blocks_of(table: np.ndarray) -> pa.RecordBatch:
     """The blocks of a task's table that hold anything."""
     parts = table.reshape(-1, min(BLOCK, len(table)))
     used = np.flatnonzero(parts.any(1))
-    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["block", "cells"])
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([_packed(parts[i]) for i in used], pa.binary())], ["block", "cells"])
+
+
+def _packed(part: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(part), codec="zstd", asbytes=True)
 
 
 def merged_table(blocks: DataFrame, bits: int, kind: type, merge: Callable = np.add) -> np.ndarray:
     """One table from the blocks (``block``, ``cells``) of all tasks."""
+    size = min(BLOCK, 1 << bits) * np.dtype(kind).itemsize
+
+    def unpacked(cells: bytes | pa.Buffer) -> np.ndarray:
+        return np.frombuffer(pa.decompress(cells, size, codec="zstd"), kind)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                new = np.frombuffer(cells.as_buffer(), kind)
+                new = unpacked(cells.as_buffer())
                 totals[block] = merge(totals[block], new) if block in totals else new.copy()
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], ["block", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([_packed(x) for x in totals.values()], pa.binary())], ["block", "cells"])
 
     table = np.zeros(1 << bits, kind)
     parts = table.reshape(-1, min(BLOCK, len(table)))
     for row in blocks.repartition("block").mapInArrow(add, "block int, cells binary").toLocalIterator():
-        parts[row.block] = np.frombuffer(row.cells, kind)
+        parts[row.block] = unpacked(bytes(row.cells))
     return table
 
 

@@ -28,7 +28,6 @@ AFFIXES = (2, 4)
 SAMPLE_ROWS = 3000
 PENALTY = 6.0
 CHUNK_WORDS = 256
-SLICE_BYTES = 1 << 20
 # First code point of each block of letters and the script it is written in; 0 is none of these.
 SCRIPTS = ((0, 0), (0xC0, 1), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5), (0x600, 6), (0x900, 7), (0x980, 8), (0xA00, 9), (0xA80, 10), (0xB00, 11),
            (0xB80, 12), (0xC00, 13), (0xC80, 14), (0xD00, 15), (0xD80, 16), (0xE00, 17), (0xE80, 18), (0xF00, 19), (0x1000, 20), (0x10A0, 21), (0x1100, 22),
@@ -87,7 +86,7 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_ROWS) -> Language
             for name in set(names):
                 own = texts.filter(pa.array(names == name))
                 times = found.setdefault(name, [np.zeros(1 << FEATURE_BITS, np.int64), np.zeros(SCRIPT_COUNT, np.int64)])
-                for start, stop in slices(own, SLICE_BYTES):
+                for start, stop in slices(own):
                     codes, script, _, _ = word_features(own[start:stop])
                     for part in codes:
                         times[0] += np.bincount(part[script > 0], minlength=1 << FEATURE_BITS)
@@ -213,7 +212,7 @@ def identify_languages(documents: DataFrame, model: Languages) -> DataFrame:
         known = shared.value if shared.value.names else Languages([UNKNOWN], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.ones((SCRIPT_COUNT, 1), bool))
         for batch in batches:
             texts = texts_of(batch.column(at))
-            for start, stop in slices(texts, SLICE_BYTES):
+            for start, stop in slices(texts):
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, stop - start).columns, *_judged(texts[start:stop], known)], schema.names)
 
     return rows.mapInArrow(identify, schema)

@@ -64,14 +64,19 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64))[0].astype(np.int64))
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the shingles, dealt out by hash, as one 64-bit number for each column of SKETCH.
+def parity_sketch(shingles: np.ndarray, longs: int = len(SKETCH)) -> np.ndarray:
+    """Parities of the shingles, dealt out by hash, as 64-bit numbers.
     Two sets differ in at least as many shingles as their sketches do in bits."""
-    bits = 64 * len(SKETCH)
+    bits = 64 * longs
     odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of two to four bits for each shingle, of a size that is a power of two."""
+    return parity_sketch(shingles, max(len(SKETCH), 1 << (2 * len(shingles) // 64).bit_length()))
+
+
 def prefix_length(n: int, k: int = 1) -> int:
     return min(n, n - -(-SIMILARITY * n // 100) + k)
 
@@ -111,20 +116,20 @@ def _measure(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
             texts = texts_of(batch.column(1))
             for start, stop in slices(texts):
                 sets = list(shingle_sets(texts[start:stop]))
-                cells = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
-                counts += np.bincount(cells.astype(np.int64), minlength=len(counts)).astype(np.uint32)
+                cells, times = np.unique(np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS), return_counts=True)
+                counts[cells.astype(np.int64)] += times.astype(np.uint32)
                 sketches = np.array([parity_sketch(x) for x in sets])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop], pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()), batch.column(2)[start:stop],
-                     *(pa.array(x) for x in sketches.T), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
+                     *(pa.array(x) for x in sketches.T), pa.array([long_sketch(x) for x in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         if arrow is not None:
             blocks = blocks_of(counts)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(blocks), arrow), *(pa.nulls(len(blocks), pa.int64()) for _ in names[1:-2]), *blocks.columns], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(blocks), arrow), *(pa.nulls(len(blocks), pa.int64()) for _ in names[1:-3]), pa.nulls(len(blocks), pa.list_(pa.int64())), *blocks.columns], names)
 
-    names = ["doc_id", "n_shingles", "set_key", "text_hash", *SKETCH, "block", "cells"]
-    longs = ", ".join(f"{x} long" for x in names[1:-2])
+    names = ["doc_id", "n_shingles", "set_key", "text_hash", *SKETCH, "parities", "block", "cells"]
+    longs = ", ".join(f"{x} long" for x in names[1:-3])
     hashed = documents.select("doc_id", "text", F.xxhash64("text"))
-    measured = stored(hashed.mapInArrow(measure, f"doc_id {kind}, {longs}, block int, cells binary"), "shingle-sets")
+    measured = stored(hashed.mapInArrow(measure, f"doc_id {kind}, {longs}, parities array<long>, block int, cells binary"), "shingle-sets")
     return measured.where("block is null").drop("block", "cells"), merged_table(measured.where("block is not null").select("block", "cells"), COUNTER_BITS, np.uint32)
 
 
@@ -155,43 +160,75 @@ def _candidates(documents: DataFrame, counts: np.ndarray, frequent: int) -> Data
     return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "left", "pivot", "n_pivot").distinct(), "shared-entries")
 
 
-def _sets_of(documents: DataFrame, measured: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sets in ``keys``: ``set_key``, ``shingles``.  Half of each hash is enough to
-    compare two sets: two of n shingles differ in their overlap with a chance of n^2 / 2^32.
+def _sets_of(documents: DataFrame, measured: DataFrame, keys: DataFrame, whole: bool) -> DataFrame:
+    """The sets in ``keys``: ``set_key``, ``shingles``, as whole hashes or their upper halves.
 
     A table of bits tells nearly all other texts apart before they are split into words.
     """
     may_hold = membership(measured.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_hash").alias("text_hash")).select("text_hash"))
+    kind, shift = (np.int64, 0) if whole else (np.int32, 32)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column(0).filter(pa.array(may_hold.func(batch.column(1).to_pandas()))))
             for start, stop in slices(texts):
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
-                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets.values()], pa.list_(pa.int32()))], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([(x >> np.uint64(shift)).view(np.int64).astype(kind) for x in sets.values()], pa.list_(pa.from_numpy_dtype(kind)))], ["set_key", "shingles"])
 
-    found = documents.select("text", F.xxhash64("text")).mapInArrow(collect, "set_key long, shingles array<int>")
+    found = documents.select("text", F.xxhash64("text")).mapInArrow(collect, f"set_key long, shingles array<{'long' if whole else 'int'}>")
     return stored(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
 
 
-def _may_link(n: Column, m: Column, ours: list[Column], theirs: list[Column]) -> Column:
-    """Whether sets of n and m shingles can be similar enough by their sketches."""
-    differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(ours, theirs)), F.lit(0))
+def _may_link(n: Column, m: Column, differ: Column) -> Column:
+    """Whether sets of n and m shingles that differ in at least so many can be similar enough."""
     return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (n + m)
 
 
-def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
-    known = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "n_shingles", *SKETCH)
-    side = lambda x: known.select(F.col("set_key").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", *SKETCH)))
+def _differing_bits(ours: list[Column], theirs: list[Column]) -> Column:
+    return sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(ours, theirs)), F.lit(0))
+
+
+def _differing_parities(a: Column, b: Column) -> Column:
+    """How many bits of two long sketches differ; the longer one is folded to the size of the other."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def fitted(x: Column, y: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(y), F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), xor)).otherwise(x)
+
+    bits = F.zip_with(fitted(a, b), fitted(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    # Sets of similar size have sketches that differ by one folding at most; others can't link.
+    return F.when(F.greatest(F.size(a), F.size(b)) <= 2 * F.least(F.size(a), F.size(b)), F.aggregate(bits, F.lit(0), lambda total, n: total + n)).otherwise(F.lit(1 << 30))
+
+
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with the columns of both sets, as ``..._a`` and ``..._b``."""
+    side = lambda x: sets.select(F.col("set_key").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in sets.columns if c != "set_key"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _keys(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+
+
+def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame, whole: bool = False) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough, or may be: those are not ``sure``.
+
+    Upper halves of hashes collide now and then, so pairs near the limit need ``whole`` ones.
+    """
+    known = measured.where("set_key is not null").dropDuplicates(["set_key"])
     sketches = lambda x: [F.col(f"{c}_{x}") for c in SKETCH]
-    pairs = stored(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_may_link(F.col("n_shingles_a"), F.col("n_shingles_b"), sketches("a"), sketches("b"))).select("a", "b"), "pairs")
-    sets = _sets_of(documents, measured, pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct())
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return stored(pairs.join(left, "a").join(right, "b")
-                  .where(100 * common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+    n, m = F.col("n_shingles_a"), F.col("n_shingles_b")
+    pairs = stored(_both(pairs.distinct(), known.select("set_key", "n_shingles", *SKETCH)).where(_may_link(n, m, _differing_bits(sketches("a"), sketches("b")))).select("a", "b"), "pairs")
+    may_hold = membership(_keys(pairs))
+    parities = measured.where(may_hold("set_key")).dropDuplicates(["set_key"]).select("set_key", "n_shingles", "parities")
+    pairs = stored(_both(pairs, parities).where(_may_link(n, m, _differing_parities(F.col("parities_a"), F.col("parities_b")))).select("a", "b"), "pairs")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    n, m = F.size("shingles_a").cast("long"), F.size("shingles_b").cast("long")
+    margin = (100 + SIMILARITY) * common - SIMILARITY * (n + m)
+    # Of k halves about k^2 / 2^33 collide; several hundred times as many, and one more, never do.
+    doubt = F.lit(0) if whole else (100 + SIMILARITY) * (1 + 200 * F.pow((n + m) / (1 << 16), F.lit(2)))
+    return stored(_both(pairs, _sets_of(documents, measured, _keys(pairs), whole)).where(margin >= -doubt).select("a", "b", (margin >= doubt).alias("sure")), "links")
 
 
 def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -217,21 +254,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     heads = shared.groupBy("entry").agg(F.min("pivot").alias("b"), F.max("pivot").alias("top")).where("b != top").drop("top")
     first = first.union(shared.where("set_key = pivot").join(heads, "entry").where("pivot != b").select(F.col("pivot").alias("a"), "b"))
-    links = _linked(documents, measured, first)
+    tried = _linked(documents, measured, first)
 
     in_reach = (100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
     pair = F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")
-    rows = _open_entries(shared, connected_components(links))
+    rows = _open_entries(shared, connected_components(tried.where("sure")))
     row = F.struct("set_key", "n", "left", "component")
     others = rows.groupBy("entry").agg(F.array_distinct(F.array(*(F.min_by(row, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)))).alias("others")).select("entry", F.inline("others"))
     second = rows.alias("a").join(others.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component")) & in_reach)
-    links = links.union(_linked(documents, measured, second.select(*pair)))
+    tried = tried.union(_linked(documents, measured, second.select(*pair)))
 
     sketches = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", *SKETCH)
-    rows = stored(_open_entries(shared, connected_components(links)).join(sketches, "set_key"), "open-entries")
-    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), *([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab"))
+    rows = stored(_open_entries(shared, connected_components(tried.where("sure"))).join(sketches, "set_key"), "open-entries")
+    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), _differing_bits(*([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab")))
     rest = rows.alias("a").join(rows.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
-    groups = connected_components(links.union(_linked(documents, measured, rest.select(*pair))))
+    tried = tried.union(_linked(documents, measured, rest.select(*pair)))
+    doubtful = _linked(documents, measured, tried.where("not sure").select("a", "b"), whole=True)
+    groups = connected_components(tried.where("sure").union(doubtful))
 
     members = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     placed = members.join(groups, members["set_key"] == groups["node"], "left").select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
