@@ -41,6 +41,7 @@ FREQUENT = 0.005  # of all documents
 PAIRED = 160  # shingles of a set
 SALTS = 32
 PIVOTS = 8  # of an entry, for the second comparison
+ENTRY_SKETCH = 32  # numbers at most in the sketches that entries carry
 SKETCH = ["parity_1", "parity_2", "parity_3", "parity_4"]
 
 
@@ -72,9 +73,9 @@ def parity_sketch(shingles: np.ndarray, longs: int = len(SKETCH)) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def long_sketch(shingles: np.ndarray) -> np.ndarray:
-    """A sketch of two to four bits for each shingle, of a size that is a power of two."""
-    return parity_sketch(shingles, max(len(SKETCH), 1 << (2 * len(shingles) // 64).bit_length()))
+def long_sketch(shingles: np.ndarray, most: int = 1 << 20) -> np.ndarray:
+    """A sketch of two to four bits for each shingle but at most ``most`` numbers; its size is a power of two."""
+    return parity_sketch(shingles, min(most, max(len(SKETCH), 1 << (2 * len(shingles) // 64).bit_length())))
 
 
 def prefix_length(n: int, k: int = 1) -> int:
@@ -121,15 +122,15 @@ def _measure(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 sketches = np.array([parity_sketch(x) for x in sets])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop], pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()), batch.column(2)[start:stop],
-                     *(pa.array(x) for x in sketches.T), pa.array([long_sketch(x) for x in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
+                     *(pa.array(x) for x in sketches.T), *(pa.array([long_sketch(x, most) for x in sets], pa.list_(pa.int64())) for most in (ENTRY_SKETCH, 1 << 20)), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         if arrow is not None:
             blocks = blocks_of(counts)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(blocks), arrow), *(pa.nulls(len(blocks), pa.int64()) for _ in names[1:-3]), pa.nulls(len(blocks), pa.list_(pa.int64())), *blocks.columns], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(blocks), arrow), *(pa.nulls(len(blocks), pa.int64()) for _ in names[1:-4]), *[pa.nulls(len(blocks), pa.list_(pa.int64()))] * 2, *blocks.columns], names)
 
-    names = ["doc_id", "n_shingles", "set_key", "text_hash", *SKETCH, "parities", "block", "cells"]
-    longs = ", ".join(f"{x} long" for x in names[1:-3])
+    names = ["doc_id", "n_shingles", "set_key", "text_hash", *SKETCH, "few_parities", "parities", "block", "cells"]
+    longs = ", ".join(f"{x} long" for x in names[1:-4])
     hashed = documents.select("doc_id", "text", F.xxhash64("text"))
-    measured = stored(hashed.mapInArrow(measure, f"doc_id {kind}, {longs}, parities array<long>, block int, cells binary"), "shingle-sets")
+    measured = stored(hashed.mapInArrow(measure, f"doc_id {kind}, {longs}, few_parities array<long>, parities array<long>, block int, cells binary"), "shingle-sets")
     return measured.where("block is null").drop("block", "cells"), merged_table(measured.where("block is not null").select("block", "cells"), COUNTER_BITS, np.uint32)
 
 
@@ -160,22 +161,21 @@ def _candidates(documents: DataFrame, counts: np.ndarray, frequent: int) -> Data
     return stored(held.where("hot or pivot != top").select("entry", "set_key", "n", "left", "pivot", "n_pivot").distinct(), "shared-entries")
 
 
-def _sets_of(documents: DataFrame, measured: DataFrame, keys: DataFrame, whole: bool) -> DataFrame:
-    """The sets in ``keys``: ``set_key``, ``shingles``, as whole hashes or their upper halves.
+def _sets_of(documents: DataFrame, measured: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sets in ``keys``: ``set_key``, ``shingles``.
 
     A table of bits tells nearly all other texts apart before they are split into words.
     """
     may_hold = membership(measured.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_hash").alias("text_hash")).select("text_hash"))
-    kind, shift = (np.int64, 0) if whole else (np.int32, 32)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column(0).filter(pa.array(may_hold.func(batch.column(1).to_pandas()))))
             for start, stop in slices(texts):
                 sets = {set_key(x): x for x in shingle_sets(texts[start:stop]) if len(x)}
-                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([(x >> np.uint64(shift)).view(np.int64).astype(kind) for x in sets.values()], pa.list_(pa.from_numpy_dtype(kind)))], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array([x.view(np.int64) for x in sets.values()], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
-    found = documents.select("text", F.xxhash64("text")).mapInArrow(collect, f"set_key long, shingles array<{'long' if whole else 'int'}>")
+    found = documents.select("text", F.xxhash64("text")).mapInArrow(collect, "set_key long, shingles array<long>")
     return stored(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
 
 
@@ -211,24 +211,16 @@ def _keys(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
 
 
-def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame, whole: bool = False) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, or may be: those are not ``sure``.
-
-    Upper halves of hashes collide now and then, so pairs near the limit need ``whole`` ones.
-    """
-    known = measured.where("set_key is not null").dropDuplicates(["set_key"])
-    sketches = lambda x: [F.col(f"{c}_{x}") for c in SKETCH]
-    n, m = F.col("n_shingles_a"), F.col("n_shingles_b")
-    pairs = stored(_both(pairs.distinct(), known.select("set_key", "n_shingles", *SKETCH)).where(_may_link(n, m, _differing_bits(sketches("a"), sketches("b")))).select("a", "b"), "pairs")
+def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough."""
+    pairs = stored(pairs.distinct(), "pairs")
     may_hold = membership(_keys(pairs))
-    parities = measured.where(may_hold("set_key")).dropDuplicates(["set_key"]).select("set_key", "n_shingles", "parities")
-    pairs = stored(_both(pairs, parities).where(_may_link(n, m, _differing_parities(F.col("parities_a"), F.col("parities_b")))).select("a", "b"), "pairs")
+    known = measured.where(may_hold("set_key")).dropDuplicates(["set_key"]).select("set_key", "n_shingles", "parities")
+    may_link = _may_link(F.col("n_shingles_a"), F.col("n_shingles_b"), _differing_parities(F.col("parities_a"), F.col("parities_b")))
+    pairs = stored(_both(pairs, known).where(may_link).select("a", "b"), "pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    n, m = F.size("shingles_a").cast("long"), F.size("shingles_b").cast("long")
-    margin = (100 + SIMILARITY) * common - SIMILARITY * (n + m)
-    # Of k halves about k^2 / 2^33 collide; several hundred times as many, and one more, never do.
-    doubt = F.lit(0) if whole else (100 + SIMILARITY) * (1 + 200 * F.pow((n + m) / (1 << 16), F.lit(2)))
-    return stored(_both(pairs, _sets_of(documents, measured, _keys(pairs), whole)).where(margin >= -doubt).select("a", "b", (margin >= doubt).alias("sure")), "links")
+    similar = 100 * common >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - common)
+    return stored(_both(pairs, _sets_of(documents, measured, _keys(pairs))).where(similar).select("a", "b"), "links")
 
 
 def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -254,23 +246,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     heads = shared.groupBy("entry").agg(F.min("pivot").alias("b"), F.max("pivot").alias("top")).where("b != top").drop("top")
     first = first.union(shared.where("set_key = pivot").join(heads, "entry").where("pivot != b").select(F.col("pivot").alias("a"), "b"))
-    tried = _linked(documents, measured, first)
+    links = _linked(documents, measured, first)
 
     in_reach = (100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
     pair = F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")
-    rows = _open_entries(shared, connected_components(tried.where("sure")))
+    rows = _open_entries(shared, connected_components(links))
     row = F.struct("set_key", "n", "left", "component")
     others = rows.groupBy("entry").agg(F.array_distinct(F.array(*(F.min_by(row, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)))).alias("others")).select("entry", F.inline("others"))
     second = rows.alias("a").join(others.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component")) & in_reach)
-    tried = tried.union(_linked(documents, measured, second.select(*pair)))
+    links = links.union(_linked(documents, measured, second.select(*pair)))
 
-    sketches = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", *SKETCH)
-    rows = stored(_open_entries(shared, connected_components(tried.where("sure"))).join(sketches, "set_key"), "open-entries")
-    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), _differing_bits(*([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab")))
+    sketches = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "few_parities", *SKETCH)
+    rows = stored(_open_entries(shared, connected_components(links)).join(sketches, "set_key"), "open-entries")
+    differ = _differing_bits(*([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab")), _differing_parities(F.col("a.few_parities"), F.col("b.few_parities"))
+    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), differ[0]) & _may_link(F.col("a.n"), F.col("b.n"), differ[1])
     rest = rows.alias("a").join(rows.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
-    tried = tried.union(_linked(documents, measured, rest.select(*pair)))
-    doubtful = _linked(documents, measured, tried.where("not sure").select("a", "b"), whole=True)
-    groups = connected_components(tried.where("sure").union(doubtful))
+    groups = connected_components(links.union(_linked(documents, measured, rest.select(*pair))))
 
     members = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     placed = members.join(groups, members["set_key"] == groups["node"], "left").select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
