@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from farelens.llm.storage import stored
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """A count and a hash of all edges: equal for equal sets of edges, without a shuffle."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: ``node``, ``component``.
 
@@ -17,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.where("a != b").select("a", "b")
     edges = stored(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    now = _digest(edges)
     while True:
         around = edges.union(edges.select("b", "a"))
         least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -24,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        done, edges = edges, stored(small.where("a != b").distinct(), "links")
-        if not edges.exceptAll(done).limit(1).count() and not done.exceptAll(edges).limit(1).count():
+        edges = stored(small.where("a != b").distinct(), "links")
+        before, now = now, _digest(edges)
+        if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
