@@ -143,8 +143,10 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     added = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
     names = [c for c in documents.columns if c not in added]
     rows = documents.select(*(F.coalesce("text", F.lit("")).alias("text") if c == "text" else F.col(c) for c in names))
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    starts = stored(repeated_starts(keyed.select("key", "text")), "repeated-starts")
+    # Names that no input column has.
+    key, found = ("_" * (1 + max(map(len, names))) + x for x in ("key", "starts"))
+    keyed = rows.withColumn(key, F.xxhash64("doc_id", "text"))
+    starts = stored(repeated_starts(keyed.select(F.col(key).alias("key"), "text")), "repeated-starts")
     may_hold = membership(starts.select("key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +169,9 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, sizes, pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string())], [*names, *added])
 
     at = names.index("text")
-    whole = keyed.where(~may_hold("key")).select(*names, F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+    whole = keyed.where(~may_hold(key)).select(*names, F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
                                                  F.lit(0).cast("long").alias("n_spans"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
-    return whole.union(keyed.where(may_hold("key")).join(starts, "key", "left").select(*names, "starts").mapInArrow(cut, whole.schema))
+    return whole.union(keyed.where(may_hold(key)).join(starts.toDF(key, found), key, "left").select(*names, found).mapInArrow(cut, whole.schema))
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
