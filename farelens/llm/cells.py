@@ -46,7 +46,8 @@ def merged_table(blocks: DataFrame, bits: int, kind: type, merge: Callable = np.
 
     table = np.zeros(1 << bits, kind)
     parts = table.reshape(-1, min(BLOCK, len(table)))
-    for row in blocks.repartition("block").mapInArrow(add, "block int, cells binary").toLocalIterator():
+    # The merged blocks are no more than the table itself, and one job fetches them from all partitions.
+    for row in blocks.repartition("block").mapInArrow(add, "block int, cells binary").collect():
         parts[row.block] = unpacked(bytes(row.cells))
     return table
 
