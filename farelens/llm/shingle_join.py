@@ -208,7 +208,7 @@ def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _keys(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b"))
 
 
 def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -220,7 +220,12 @@ def _linked(documents: DataFrame, measured: DataFrame, pairs: DataFrame) -> Data
     pairs = stored(_both(pairs, known).where(may_link).select("a", "b"), "pairs")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     similar = 100 * common >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - common)
-    return stored(_both(pairs, _sets_of(documents, measured, _keys(pairs))).where(similar).select("a", "b"), "links")
+    return stored(_both(pairs, _sets_of(documents, measured, _keys(pairs).distinct())).where(similar).select("a", "b"), "links")
+
+
+def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").union(links))
 
 
 def _open_entries(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -246,22 +251,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = shared.where((F.col("set_key") != F.col("pivot")) & sizes_fit).select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     heads = shared.groupBy("entry").agg(F.min("pivot").alias("b"), F.max("pivot").alias("top")).where("b != top").drop("top")
     first = first.union(shared.where("set_key = pivot").join(heads, "entry").where("pivot != b").select(F.col("pivot").alias("a"), "b"))
-    links = _linked(documents, measured, first)
+    groups = connected_components(_linked(documents, measured, first))
 
     in_reach = (100 + SIMILARITY) * F.least("a.left", "b.left") >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
     pair = F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")
-    rows = _open_entries(shared, connected_components(links))
+    rows = _open_entries(shared, groups)
     row = F.struct("set_key", "n", "left", "component")
     others = rows.groupBy("entry").agg(F.array_distinct(F.array(*(F.min_by(row, F.xxhash64("set_key", F.lit(i))) for i in range(PIVOTS)))).alias("others")).select("entry", F.inline("others"))
     second = rows.alias("a").join(others.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component")) & in_reach)
-    links = links.union(_linked(documents, measured, second.select(*pair)))
+    groups = _regrouped(groups, _linked(documents, measured, second.select(*pair)))
 
     sketches = measured.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "few_parities", *SKETCH)
-    rows = stored(_open_entries(shared, connected_components(links)).join(sketches, "set_key"), "open-entries")
-    differ = _differing_bits(*([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab")), _differing_parities(F.col("a.few_parities"), F.col("b.few_parities"))
-    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), differ[0]) & _may_link(F.col("a.n"), F.col("b.n"), differ[1])
+    rows = stored(_open_entries(shared, groups).join(sketches, "set_key"), "open-entries")
+    may_link = in_reach & _may_link(F.col("a.n"), F.col("b.n"), _differing_bits(*([F.col(f"{x}.{c}") for c in SKETCH] for x in "ab")))
     rest = rows.alias("a").join(rows.alias("b"), (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") < F.col("b.component")) & may_link)
-    groups = connected_components(links.union(_linked(documents, measured, rest.select(*pair))))
+    # Functions on arrays are not compiled.  A generated column keeps them out of the join's own condition.
+    still = _may_link(F.col("a.n"), F.col("b.n"), _differing_parities(F.col("a.few_parities"), F.col("b.few_parities")))
+    rest = rest.select(*pair, F.explode_outer(F.array(still)).alias("still")).where("still").select("a", "b")
+    groups = _regrouped(groups, _linked(documents, measured, rest))
 
     members = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     placed = members.join(groups, members["set_key"] == groups["node"], "left").select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
