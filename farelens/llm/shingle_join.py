@@ -42,7 +42,7 @@ PAIRED = 160  # shingles of a set
 SALTS = 32
 PIVOTS = 8  # of an entry, for the second comparison
 ENTRY_SKETCH = 32  # numbers at most in the sketches that entries carry
-SKETCH = ["parity_1", "parity_2", "parity_3", "parity_4"]
+SKETCH = [f"parity_{i}" for i in range(1, 9)]
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
