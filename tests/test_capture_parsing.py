@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,12 @@ def test_number_texts_and_large_sums(spark):
     assert {r.v for r in mixed.collect()} == {"12345678.9", "x"}
     assert profile_numeric(spark.createDataFrame([("12\n",)], "v string")) == {"v": "string"}
     assert top_sums(spark.sql("SELECT 'k' AS k, 1.5e29D AS v"), "k", "v").first()[1] == 1.5e29
+
+
+def test_long_pages_without_digits_are_read_once(spark):
+    # A made-up page that names the outbound word very often before its date.
+    page = "ida volta " * 40_000 + "5 ida sex., 7 de set. de 2025\n"
+    files = spark.createDataFrame([(f"{pc.INBOX}grurec_1.pdf", dt.datetime(2025, 9, 1), len(page), bytearray(page.encode()))], CAPTURE_SCHEMA)
+    began = time.monotonic()
+    assert [r.flight_date for r in pc.parse_inbox(files).select("flight_date").collect()] == [dt.date(2025, 9, 7)]
+    assert time.monotonic() - began < 15
