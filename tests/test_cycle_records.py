@@ -133,3 +133,14 @@ def test_folders_list_empty_files(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     found = {r.path.rsplit("/", 1)[-1]: (r.length, bytes(r.content)) for r in read_capture_folder(spark, str(tmp_path)).collect()}
     assert found == {"a 1.pdf": (1, b"x"), "b+2.pdf": (0, b""), "é.pdf": (0, b"")}
+
+
+def test_a_decoder_does_not_hold_all_captures(spark):
+    # 500 MB of made-up captures in one task; each page tells the memory of the process that decodes it.
+    def resident(content: bytes) -> list[str]:
+        with open("/proc/self/statm") as sizes:
+            return [str(int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20)]
+
+    files = spark.range(5000, numPartitions=1).selectExpr("concat(id, '.pdf') AS path", "cast(repeat('x', 100000) AS binary) AS content")
+    pages = pc.cs.extract_pages(files, resident)
+    assert pages.selectExpr("max(int(pages[0]))").first()[0] < 700
