@@ -29,7 +29,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT = 2048
 DOCUMENT_END = 1
 SPECIAL = {"<|endoftext|>": 50256}
-SLICE = 16 << 20
+# Texts are encoded in slices of this many bytes; the arrays made for one are some twenty times as large.
+SLICE = 4 << 20
 
 # The published split pattern of this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
