@@ -103,6 +103,15 @@ def test_pending_captures_in_several_parts(spark, store, monkeypatch):
     assert result.pending == 5 and result.outcomes.count() == 5 and store.read_offers(spark).count() == 10
 
 
+def test_bounded_passes_share_one_parse(spark, store, monkeypatch):
+    parse, parsed = ib.parse_pending, []
+    monkeypatch.setattr(ib, "parse_pending", lambda spark, files, pending, count, *options: parsed.append(count) or parse(spark, files, pending, count, *options))
+    files = _files(spark, {f"grurec_{i}.pdf": PAGE.encode() for i in range(5)} | {"grurec_9.pdf": BROKEN})
+    passes = ib.drain(spark, files, store, n=2, first_run=dt.datetime(2026, 1, 1), decoder=decode)
+    assert parsed == [6] and [p.pending for p in passes] == [2, 2, 2]
+    assert store.read_offers(spark).count() == 10 and store.read_quarantine(spark).count() == 1
+
+
 def test_stream_quarantine_holds_each_broken_file_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
