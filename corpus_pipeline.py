@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without long passages that repeat; a document goes if that leaves no word of it."""
-    cut = cut_repeats(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    """Texts without passages of 400 bytes or of more than 50 words that repeat; a document goes if that leaves no word of it."""
+    cut = cut_repeats(docs, by_words=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _measured(cut, docs.columns)
 
 
